@@ -26,6 +26,16 @@ HIGH_PROBABILITY_COLUMNS = (
 )
 
 
+def high_probability_order() -> list:
+    """Most likely defaults first, then higher rule score, larger amount, smaller loan id."""
+    return [
+        F.desc_nulls_last("predicted_default_probability"),
+        F.desc_nulls_last("credit_risk_score"),
+        F.desc_nulls_last("loan_amnt"),
+        F.asc("loan_id"),
+    ]
+
+
 def review_priority():
     p = F.col("predicted_default_probability")
     return F.when(p >= F.lit(CRITICAL_REVIEW_FROM), F.lit("Critical Review")).otherwise(F.lit("Priority Review"))
@@ -37,12 +47,7 @@ def high_probability_loans(scored: DataFrame, threshold: float = HIGH_PROBABILIT
     return (
         scored.where(F.col("predicted_default_probability") >= F.lit(threshold))
         .withColumn("review_priority", review_priority())
-        .orderBy(
-            F.desc_nulls_last("predicted_default_probability"),
-            F.desc_nulls_last("credit_risk_score"),
-            F.desc_nulls_last("loan_amnt"),
-            F.asc("loan_id"),
-        )
+        .orderBy(*high_probability_order())
         .select(*present)
     )
 

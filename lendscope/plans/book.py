@@ -43,7 +43,7 @@ class BookPlan:
 
     @cached_property
     def cleaning(self) -> CleaningPlan:
-        return CleaningPlan(self.book)
+        return CleaningPlan(self.book, reuse=checkpointed)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -65,6 +65,13 @@ class BookPlan:
     def scored(self) -> DataFrame:
         return self.modeling.score_portfolio()
 
+    @cached_property
+    def run_dir(self) -> str:
+        """The output folder of this plan's end-to-end run; a second call resumes it."""
+        from lendscope.plans.outputs import new_output_dir
+
+        return new_output_dir(self.spark, "runs")
+
 
 def book_plan(spark: SparkSession, tables_dir: str) -> BookPlan:
     key = (spark.sparkContext.applicationId, tables_dir)

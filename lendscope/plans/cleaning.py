@@ -6,6 +6,7 @@ loans never triggers the statistics jobs of later steps.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -15,14 +16,26 @@ from lendscope.columns import AGE_RANGE, BOOK_COLUMNS, CLEANED_COLUMNS, LOAN_ID
 from lendscope.operators import cleaning
 from lendscope.operators.banding import add_loan_bands
 from lendscope.operators.versions import latest_loan_versions
+from lendscope.plans.reuse import identity
 
 
 class CleaningPlan:
-    """Raw deliveries -> current loans -> cleaned and banded loans."""
-
-    def __init__(self, book: DataFrame, current: DataFrame | None = None):
+    """Raw deliveries -> current loans -> cleaned and banded loans.
+
+    ``reuse`` materialises the two frames that several statistics and later
+    stages read: the normalised loans (read by the median jobs and the
+    imputation) and the cleaned loans (read by every summary and the model).
+    """
+
+    def __init__(
+        self,
+        book: DataFrame,
+        current: DataFrame | None = None,
+        reuse: Callable[[DataFrame], DataFrame] = identity,
+    ):
         self.book = book
         self._current = current
+        self.reuse = reuse
 
     @cached_property
     def current(self) -> DataFrame:
@@ -34,7 +47,7 @@ class CleaningPlan:
 
     @cached_property
     def normalized(self) -> DataFrame:
-        return cleaning.normalize_categories(self.deduped)
+        return self.reuse(cleaning.normalize_categories(self.deduped))
 
     @cached_property
     def imputation(self) -> cleaning.Imputation:
@@ -55,14 +68,15 @@ class CleaningPlan:
     @cached_property
     def cleaned(self) -> DataFrame:
         banded = add_loan_bands(self.capping.frame)
-        return cleaning.risk_indicator_flags(banded).select(*CLEANED_COLUMNS)
+        return self.reuse(cleaning.risk_indicator_flags(banded).select(*CLEANED_COLUMNS))
 
     @cached_property
     def rejected(self) -> DataFrame:
         """Current loans that cleaning removes, each with its first reason."""
-        duplicates = self.current.select(LOAN_ID).join(self.deduped.select(LOAN_ID), LOAN_ID, "left_anti")
+        kept = self.normalized
+        duplicates = self.current.select(LOAN_ID).join(kept.select(LOAN_ID), LOAN_ID, "left_anti")
         lo, hi = AGE_RANGE
-        out_of_range = self.deduped.where(~F.coalesce(F.col("person_age").between(lo, hi), F.lit(False)))
+        out_of_range = kept.where(~F.coalesce(F.col("person_age").between(lo, hi), F.lit(False)))
         return duplicates.select(LOAN_ID, F.lit("duplicate").alias("reason")).unionByName(
             out_of_range.select(LOAN_ID, F.lit("age_out_of_range").alias("reason"))
         )

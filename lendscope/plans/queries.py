@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.columns import BOOK_COLUMNS, CATEGORY_FIELDS, LOAN_FIELDS, LOAN_ID
+from lendscope.columns import BOOK_COLUMNS, CATEGORY_FIELDS, LOAN_FIELDS, LOAN_ID, SEGMENT_ADDED
 from lendscope.operators import cleaning, evaluation, profiling, review, summaries
 from lendscope.operators import model as model_ops
 from lendscope.operators.banding import LOAN_BANDS
@@ -173,8 +173,12 @@ def monthly_default_rate_by_grade(spark: SparkSession, tables_dir: str) -> DataF
 # ---------------------------------------------------------------- segmentation
 
 
+SEGMENT_RESULT_COLUMNS = (LOAN_ID, "income_band", "age_band", "loan_amount_band", "interest_rate_band") + SEGMENT_ADDED
+
+
 def segment_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return book_plan(spark, tables_dir).segmented
+    """Each loan's re-labelled bands and scorecard columns (the stage writes all segmented columns)."""
+    return book_plan(spark, tables_dir).segmented.select(*SEGMENT_RESULT_COLUMNS)
 
 
 def _score_job(name: str):
@@ -269,7 +273,10 @@ def top_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return book_plan(spark, tables_dir).scored
+    """Each loan's probability, predicted flag, probability band and model priority."""
+    return book_plan(spark, tables_dir).scored.select(
+        LOAN_ID, "predicted_default_probability", "predicted_default_flag", "model_risk_band", "model_priority"
+    )
 
 
 def model_risk_band(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,3 +370,132 @@ def high_probability_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def priority_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.priority_breakdown(book_plan(spark, tables_dir).scored)
+
+
+# ---------------------------------------------------------------- delivered CSV files
+
+
+def _tokenized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lendscope.sources import csv_lines
+
+    return csv_lines.tokenized_lines(book_plan(spark, tables_dir).csv_lines)
+
+
+def normalize_header_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivered file's header fields mapped to canonical column names."""
+    from lendscope.sources import csv_lines
+
+    return csv_lines.header_fields(book_plan(spark, tables_dir).csv_lines)
+
+
+def ingest_loan_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw loan rows of every readable delivered line."""
+    from lendscope.sources import csv_lines
+
+    return csv_lines.typed_loan_rows(csv_lines.raw_loan_fields(_tokenized(spark, tables_dir)))
+
+
+def coerce_numeric_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw text and parsed value of every numeric field of every readable line."""
+    from lendscope.sources import csv_lines
+
+    return csv_lines.numeric_field_values(csv_lines.raw_loan_fields(_tokenized(spark, tables_dir)))
+
+
+def reconcile_file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared against parsed and quarantined rows per delivered file."""
+    from lendscope.sources import csv_lines
+
+    plan = book_plan(spark, tables_dir)
+    return csv_lines.reconcile_row_counts(plan.files, _tokenized(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- exports and the saved model
+
+
+def export_csv_with_bom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the grade summary as CSV with a byte-order mark, then read it back typed."""
+    from lendscope.plans.outputs import new_output_dir
+    from lendscope.sources.csv_files import read_csv_with_header, write_csv_with_bom
+
+    summary = default_rate_by_loan_grade(spark, tables_dir)
+    path = new_output_dir(spark, "exports") + "/default_rate_by_loan_grade"
+    write_csv_with_bom(summary, path)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in summary.schema.fields)
+    return read_csv_with_header(spark, path, schema)
+
+
+def _saved_model_path(spark: SparkSession, tables_dir: str) -> str:
+    plan = book_plan(spark, tables_dir)
+    path = getattr(plan, "_saved_model_path", None)
+    if path is None:
+        from lendscope.plans.outputs import new_output_dir
+
+        path = new_output_dir(spark, "models") + "/default_model"
+        plan.modeling.model.write().overwrite().save(path)
+        plan._saved_model_path = path
+    return path
+
+
+def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probabilities of the in-memory model and of the same model saved and reloaded in a new session."""
+    from pyspark.ml import PipelineModel
+
+    plan = book_plan(spark, tables_dir)
+    path = _saved_model_path(spark, tables_dir)
+    reloaded = PipelineModel.load(path)
+    before = model_ops.probability_of_default(plan.modeling.model, plan.segmented).withColumnRenamed(
+        "predicted_default_probability", "probability_before"
+    )
+    both = model_ops.probability_of_default(reloaded, before).withColumnRenamed(
+        "predicted_default_probability", "probability_after"
+    )
+    return both.select(LOAN_ID, "probability_before", "probability_after")
+
+
+def score_pending_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans without a known outcome, scored by the saved model reloaded from storage."""
+    from pyspark.ml import PipelineModel
+
+    plan = book_plan(spark, tables_dir)
+    reloaded = PipelineModel.load(_saved_model_path(spark, tables_dir))
+    pending = plan.segmented.where(F.col("loan_status").isNull())
+    return model_ops.score_loans(reloaded, pending).select(
+        LOAN_ID,
+        "originator_code",
+        "application_ts",
+        "credit_risk_level",
+        "predicted_default_probability",
+        "model_risk_band",
+        "model_priority",
+    )
+
+
+# ---------------------------------------------------------------- whole stages
+
+
+def train_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the stages up to the model (fit, evaluate, save, score, write) and return its performance row."""
+    from lendscope.plans.run import run_workflow
+
+    plan = book_plan(spark, tables_dir)
+    run = run_workflow(spark, tables_dir, plan.run_dir, stop_after="model")
+    return run.read("model", "performance_summary")
+
+
+def prepare_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the dashboard tables from the stored model-stage tables and return the overview row."""
+    from lendscope.plans.run import run_workflow
+
+    plan = book_plan(spark, tables_dir)
+    run = run_workflow(spark, tables_dir, plan.run_dir)
+    return run.read("report", "credit_dashboard_overview")
+
+
+def credit_risk_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run cleaning, segmentation, model and reporting end to end; return the overview row."""
+    from lendscope.plans.outputs import new_output_dir
+    from lendscope.plans.run import run_workflow
+
+    run = run_workflow(spark, tables_dir, new_output_dir(spark, "runs"))
+    return run.read("report", "credit_dashboard_overview")

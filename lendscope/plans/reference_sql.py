@@ -243,7 +243,12 @@ FROM (
 ORDER BY application_month, loan_grade"""
 )
 
-SEGMENT_LOANS_SQL = _with("SELECT * FROM segmented")
+SEGMENT_LOANS_SQL = _with(
+    """SELECT loan_id, income_band, age_band, loan_amount_band, interest_rate_band, loan_grade_score,
+  home_ownership_score, loan_to_income_score, interest_rate_score, previous_default_score, employment_length_score,
+  credit_history_score, credit_risk_score, credit_risk_level, high_risk_borrower_flag, watchlist_flag, model_priority
+FROM segmented"""
+)
 
 
 def _segment_column(col: str) -> str:

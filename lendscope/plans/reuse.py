@@ -1,30 +1,35 @@
 """Materialising a reused intermediate so later jobs do not recompute its lineage.
 
-Reliable checkpoints go to the shared folder the cluster names in
-``spark.checkpoint.dir``; they survive the loss of an executor, unlike cached
-or locally checkpointed blocks. Only when no folder is configured (a laptop or
-a test) does the session get one under its warehouse folder.
+The intermediate is written once as a Parquet table into the shared folder the
+cluster names in ``spark.checkpoint.dir`` and read back: the lineage is cut,
+the data survives the loss of an executor (unlike cached or locally
+checkpointed blocks), and later scans read only the columns they need. Only
+when no folder is configured (a laptop or a test) is one chosen under the
+session's warehouse folder.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.session import ensure_checkpoint_dir
+from lendscope.session import checkpoint_dir
 
 
-def default_scratch_root(spark: SparkSession) -> str:
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    return warehouse.rstrip("/") + "/lendscope"
+def scratch_tables_root(spark: SparkSession) -> str:
+    base = checkpoint_dir(spark)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/") + "/lendscope-checkpoints"
+    return base.rstrip("/") + "/lendscope-tables"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and return a frame that reads it back."""
+    """Write ``df`` once to the shared checkpoint folder and return a frame reading it back."""
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark, os.path.join(default_scratch_root(spark), "checkpoints"))
-    return df.checkpoint(eager=True)
+    path = f"{scratch_tables_root(spark)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def identity(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ loans never triggers the statistics jobs of later steps.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,47 @@ from lendscope.operators.versions import latest_loan_versions
 from lendscope.plans.reuse import identity
 
 
+MAX_COLLECTED_GROUPS = 100_000
+
+
+@dataclass
+class CleaningFit:
+    """Statistics of one cleaning run, to clean newly arriving loans the same way.
+
+    ``group_medians`` has one row per grade group (column ``_median_key`` and
+    one ``_median_<col>`` per imputed column); ``overall_medians`` and ``caps``
+    are the scalars of that run.
+    """
+
+    group_medians: DataFrame
+    overall_medians: dict
+    caps: dict
+
+    def apply(self, loans: DataFrame) -> DataFrame:
+        """Loans with the book's sixteen columns in; cleaned and banded loans out."""
+        normalized = cleaning.normalize_categories(loans)
+        keyed = normalized.withColumn(cleaning.GRADE_KEY, cleaning.grade_group())
+        medians = self.group_medians
+        joined = keyed.join(medians, keyed[cleaning.GRADE_KEY].eqNullSafe(medians["_median_key"]), "left")
+        cols = list(self.overall_medians)
+        filled = joined.withColumns(
+            {
+                c: F.coalesce(F.col(c), F.col(f"_median_{c}"), F.lit(self.overall_medians[c]).cast("double"))
+                for c in cols
+            }
+        ).select(*loans.columns)
+        aged = cleaning.filter_age_range(cleaning.fill_unknown_categories(filled))
+        capped = aged.withColumns(
+            {
+                out: F.when(F.col(src) > F.lit(self.caps.get(cap)), F.lit(self.caps.get(cap)).cast("double")).otherwise(
+                    F.col(src).cast("double")
+                )
+                for src, out, cap in cleaning.CAPPED_FIELDS
+            }
+        )
+        return cleaning.risk_indicator_flags(add_loan_bands(capped)).select(*CLEANED_COLUMNS)
+
+
 class CleaningPlan:
     """Raw deliveries -> current loans -> cleaned and banded loans.
 
@@ -70,6 +112,14 @@ class CleaningPlan:
         banded = add_loan_bands(self.capping.frame)
         return self.reuse(cleaning.risk_indicator_flags(banded).select(*CLEANED_COLUMNS))
 
+    def fit(self) -> CleaningFit:
+        """The statistics this run used; the per-grade medians are collected when few, as they are."""
+        medians = self.imputation.group_medians
+        rows = medians.limit(MAX_COLLECTED_GROUPS + 1).collect()
+        if len(rows) <= MAX_COLLECTED_GROUPS:
+            medians = medians.sparkSession.createDataFrame(rows, medians.schema)
+        return CleaningFit(medians, dict(self.imputation.overall_medians), dict(self.capping.caps))
+
     @cached_property
     def rejected(self) -> DataFrame:
         """Current loans that cleaning removes, each with its first reason."""

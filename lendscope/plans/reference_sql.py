@@ -511,3 +511,123 @@ ONE_HOT_CATEGORIES_SQL = _model_with(
     )
     + "\n)"
 )
+
+# Delivered CSV lines: headers, tokenised data lines, typed rows, reconciliation.
+_LOAN_FIELD_LIST = (
+    "['person_age', 'person_income', 'person_home_ownership', 'person_emp_length', 'loan_intent', 'loan_grade', "
+    "'loan_amnt', 'loan_int_rate', 'loan_status', 'loan_percent_income', 'cb_person_default_on_file', "
+    "'cb_person_cred_hist_length']"
+)
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_FIELD_MISSING = "('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')"
+
+
+def _strip(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _parse(col: str) -> str:
+    v = _strip(col)
+    return (
+        f"CASE WHEN {col} IN {_FIELD_MISSING} THEN NULL "
+        f"WHEN regexp_full_match({v}, '{_DECIMAL}') THEN TRY_CAST({v} AS DOUBLE) END"
+    )
+
+
+_CSV_STEPS_SQL = f"""
+headers AS (
+  SELECT file_id,
+    list_transform(string_split(regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\\r$', ''), ','),
+                   lambda x: replace(lower({_strip('x')}), ' ', '_')) AS header_names
+  FROM loan_csv_lines WHERE line_no = 1
+),
+body AS (
+  SELECT file_id, line_no, line, regexp_replace(line, '\\r$', '') AS text
+  FROM loan_csv_lines WHERE line_no > 1
+),
+tokens AS (
+  SELECT b.file_id, b.line_no, b.line, b.text, h.header_names,
+    regexp_extract_all(',' || b.text, ',("(?:[^"]|"")*"|[^,"]*)', 1) AS raw_fields
+  FROM body b LEFT JOIN headers h ON b.file_id = h.file_id
+  WHERE b.text <> ''
+),
+tokenized AS (
+  SELECT file_id, line_no, line, header_names,
+    list_transform(raw_fields, lambda f: CASE WHEN starts_with(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END) AS fields,
+    CASE WHEN header_names IS NULL THEN 'no_header'
+         WHEN list_sort(header_names) <> list_sort({_LOAN_FIELD_LIST}) THEN 'header_mismatch'
+         WHEN array_to_string(raw_fields, ',') <> text THEN 'malformed_quotes'
+         WHEN len(raw_fields) <> 12 THEN 'field_count' END AS reason
+  FROM tokens
+),
+raw_fields AS (
+  SELECT file_id, line_no,
+    fields[list_position(header_names, 'person_age')] AS person_age,
+    fields[list_position(header_names, 'person_income')] AS person_income,
+    fields[list_position(header_names, 'person_home_ownership')] AS person_home_ownership,
+    fields[list_position(header_names, 'person_emp_length')] AS person_emp_length,
+    fields[list_position(header_names, 'loan_intent')] AS loan_intent,
+    fields[list_position(header_names, 'loan_grade')] AS loan_grade,
+    fields[list_position(header_names, 'loan_amnt')] AS loan_amnt,
+    fields[list_position(header_names, 'loan_int_rate')] AS loan_int_rate,
+    fields[list_position(header_names, 'loan_status')] AS loan_status,
+    fields[list_position(header_names, 'loan_percent_income')] AS loan_percent_income,
+    fields[list_position(header_names, 'cb_person_default_on_file')] AS cb_person_default_on_file,
+    fields[list_position(header_names, 'cb_person_cred_hist_length')] AS cb_person_cred_hist_length
+  FROM tokenized WHERE reason IS NULL
+)"""
+
+
+def _whole(col: str) -> str:
+    d = _parse(col)
+    return f"CASE WHEN ({d}) = floor({d}) THEN TRY_CAST({d} AS BIGINT) END"
+
+
+def _text(col: str) -> str:
+    return f"CASE WHEN {col} IN {_FIELD_MISSING} THEN NULL ELSE {col} END"
+
+
+NORMALIZE_HEADER_NAMES_SQL = f"""SELECT file_id, position, raw_name, replace(lower({_strip('raw_name')}), ' ', '_') AS column_name
+FROM (
+  SELECT file_id, unnest(parts) AS raw_name, unnest(range(1, len(parts) + 1)) AS position
+  FROM (SELECT file_id, string_split(regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\\r$', ''), ',') AS parts
+        FROM loan_csv_lines WHERE line_no = 1))"""
+
+INGEST_LOAN_CSV_FILES_SQL = f"""WITH {_CSV_STEPS_SQL}
+SELECT file_id, line_no,
+  {_whole('person_age')} AS person_age,
+  {_whole('person_income')} AS person_income,
+  {_text('person_home_ownership')} AS person_home_ownership,
+  {_parse('person_emp_length')} AS person_emp_length,
+  {_text('loan_intent')} AS loan_intent,
+  {_text('loan_grade')} AS loan_grade,
+  {_whole('loan_amnt')} AS loan_amnt,
+  {_parse('loan_int_rate')} AS loan_int_rate,
+  {_whole('loan_status')} AS loan_status,
+  {_parse('loan_percent_income')} AS loan_percent_income,
+  {_text('cb_person_default_on_file')} AS cb_person_default_on_file,
+  {_whole('cb_person_cred_hist_length')} AS cb_person_cred_hist_length
+FROM raw_fields"""
+
+COERCE_NUMERIC_FIELDS_SQL = f"""WITH {_CSV_STEPS_SQL}
+SELECT file_id, line_no, column_name, raw_value, {_parse('raw_value')} AS parsed_value
+FROM (UNPIVOT (SELECT file_id, line_no, person_age, person_income, person_emp_length, loan_amnt, loan_int_rate,
+                      loan_status, loan_percent_income, cb_person_cred_hist_length FROM raw_fields)
+      ON person_age, person_income, person_emp_length, loan_amnt, loan_int_rate, loan_status,
+         loan_percent_income, cb_person_cred_hist_length
+      INTO NAME column_name VALUE raw_value)"""
+
+RECONCILE_FILE_ROW_COUNTS_SQL = f"""WITH {_CSV_STEPS_SQL},
+per_file AS (
+  SELECT file_id, count(*) AS data_lines, count(*) FILTER (WHERE reason IS NULL) AS parsed_rows,
+    count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined_lines
+  FROM tokenized GROUP BY file_id
+)
+SELECT f.file_id, f.file_name, f.declared_rows,
+  coalesce(p.data_lines, 0) AS data_lines, coalesce(p.parsed_rows, 0) AS parsed_rows,
+  coalesce(p.quarantined_lines, 0) AS quarantined_lines,
+  CASE WHEN f.declared_rows IS NULL THEN 'no_manifest'
+       WHEN coalesce(p.parsed_rows, 0) = f.declared_rows THEN 'match'
+       WHEN coalesce(p.parsed_rows, 0) < f.declared_rows THEN 'short' ELSE 'over' END AS status
+FROM loan_files f LEFT JOIN per_file p ON f.file_id = p.file_id
+ORDER BY f.file_id"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from lendscope.operators.quantiles import exact_quantile
+from lendscope.operators.quantiles import exact_quantiles
 
 
 def table_shape(stages: list) -> DataFrame:
@@ -61,15 +61,23 @@ def value_counts(df: DataFrame, col: str, name: str = "loans") -> DataFrame:
     )
 
 
-def describe_numeric(df: DataFrame, col: str) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max of the non-null values."""
-    return df.where(F.col(col).isNotNull()).agg(
+def describe_numeric(df: DataFrame, col: str, reuse=None) -> DataFrame:
+    """count, mean, sample std, min, interpolated quartiles and max of the non-null values.
+
+    The quartiles come from histogram refinement over the (materialised)
+    column, so a continuous column of any size is never gathered in one task.
+    """
+    values = df.where(F.col(col).isNotNull()).select(col)
+    if reuse is not None:
+        values = reuse(values)
+    quartiles = exact_quantiles(values, col, (0.25, 0.5, 0.75))
+    return values.agg(
         F.count(F.col(col)).alias("count"),
         F.avg(col).alias("mean"),
         F.stddev_samp(col).alias("std"),
         F.min(col).cast("double").alias("min"),
-        exact_quantile(col, 0.25).alias("p25"),
-        exact_quantile(col, 0.5).alias("p50"),
-        exact_quantile(col, 0.75).alias("p75"),
+        F.lit(quartiles[0.25]).cast("double").alias("p25"),
+        F.lit(quartiles[0.5]).cast("double").alias("p50"),
+        F.lit(quartiles[0.75]).cast("double").alias("p75"),
         F.max(col).cast("double").alias("max"),
     )

@@ -305,3 +305,37 @@ def probability_band_counts(scored: DataFrame) -> DataFrame:
         .orderBy("_pos")
         .drop("_pos")
     )
+
+
+def overview_series(
+    grade_summary: DataFrame, level_summary: DataFrame, performance_long: DataFrame, band_summary: DataFrame
+) -> DataFrame:
+    """The overview dashboard's chart series as one long table of (series, category, value, sort_order).
+
+    Each input is an already aggregated summary of a handful of rows, so the
+    ordering windows run over those rows only.
+    """
+    from pyspark.sql import Window
+
+    def series(df: DataFrame, name: str, category: str, value: str, order: Column) -> DataFrame:
+        return df.select(
+            F.lit(name).alias("series"),
+            F.col(category).cast("string").alias("category"),
+            F.col(value).cast("double").alias("value"),
+            F.row_number().over(Window.orderBy(order)).cast("bigint").alias("sort_order"),
+        )
+
+    metric_pos = F.array_position(
+        F.array(*[F.lit(m) for m in ("accuracy", "precision", "recall", "f1_score", "roc_auc")]), F.col("metric")
+    )
+    parts = [
+        series(grade_summary, "default_rate_by_grade", "loan_grade", "actual_default_rate", F.col("loan_grade")),
+        series(level_summary, "default_rate_by_risk_level", "credit_risk_level", "actual_default_rate", F.col("risk_order")),
+        series(performance_long, "model_metrics", "metric", "value", metric_pos),
+        series(band_summary, "band_loans", "model_risk_band", "total_loans", band_order(F.col("model_risk_band"))),
+        series(band_summary, "band_default_rate", "model_risk_band", "actual_default_rate", band_order(F.col("model_risk_band"))),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -317,7 +317,9 @@ def performance_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_predicted_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.describe_numeric(book_plan(spark, tables_dir).scored, "predicted_default_probability")
+    from lendscope.plans.reuse import checkpointed
+
+    return profiling.describe_numeric(book_plan(spark, tables_dir).scored, "predicted_default_probability", reuse=checkpointed)
 
 
 def probability_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -499,3 +501,15 @@ def credit_risk_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     run = run_workflow(spark, tables_dir, new_output_dir(spark, "runs"))
     return run.read("report", "credit_dashboard_overview")
+
+
+def overview_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The overview dashboard's five chart series as one long table."""
+    plan = book_plan(spark, tables_dir)
+    scored = plan.scored
+    return summaries.overview_series(
+        summaries.loan_grade_model_summary(scored),
+        summaries.risk_level_model_summary(scored),
+        evaluation.performance_long(plan.modeling.performance),
+        summaries.probability_band_summary(scored),
+    )

@@ -11,7 +11,7 @@ import duckdb
 TABLES = ("loan_book", "loan_outcomes", "loan_files", "loan_csv_lines")
 
 
-def canon(value):
+def canon(value, digits: int = 12):
     if value is None:
         return None
     if isinstance(value, bool):
@@ -19,7 +19,7 @@ def canon(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return float(f"{value:.9g}")
+        return float(f"{value:.{digits}g}")
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -27,14 +27,24 @@ def canon(value):
     if isinstance(value, dt.date):
         return value.isoformat()
     if isinstance(value, (list, tuple)):
-        return tuple(canon(v) for v in value)
+        return tuple(canon(v, digits) for v in value)
     if hasattr(value, "__float__") and not isinstance(value, int):
-        return canon(float(value))
+        return canon(float(value), digits)
     return value
 
 
 def canon_rows(rows) -> list:
-    return sorted((tuple(canon(v) for v in r) for r in rows), key=repr)
+    """Rows as canonical tuples, sorted by a coarsely rounded key so float noise cannot reorder them."""
+    full = [tuple(canon(v) for v in r) for r in rows]
+    return sorted(full, key=lambda r: repr(tuple(canon(v, 6) for v in r)) + repr(r))
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def duckdb_rows(tables_dir: str, sql: str):
@@ -55,5 +65,5 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str):
     got = canon_rows(spark_df.collect())
     want = canon_rows(expected)
     assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not same_value(g, w)]
     assert not mismatches, mismatches[:3]

@@ -72,8 +72,9 @@ def apply_outcomes(current: DataFrame, outcomes: DataFrame) -> DataFrame:
 def orphan_outcomes(book: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Servicing messages about loans the book never carried, aggregated per loan.
 
-    Messages are aggregated per loan before the anti join, so the shuffle moves
-    one row per loan rather than one per message.
+    Catalyst pushes the anti join below the per-loan aggregate; the join's
+    shuffle by ``loan_id`` then also serves the aggregate, so both sides are
+    shuffled once (or the book's ids are broadcast when measured small).
     """
     per_loan = outcomes.groupBy(LOAN_ID).agg(
         F.count(F.lit(1)).alias("messages"),

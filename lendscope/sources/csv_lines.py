@@ -2,9 +2,10 @@
 
 Each file's first line is its header; columns are mapped by the normalised
 header names, not by position, because originators order them differently.
-Data lines are split with a quote-aware regular expression that stays inside
-Spark's generated code. A line is read only if the split covers it exactly and
-yields twelve fields; every other non-empty line is quarantined with a reason.
+Data lines are checked and split with quote-aware regular expressions that
+stay inside Spark's generated code. A line is read only if it is a sequence of
+exactly twelve well-formed fields; every other non-empty line is quarantined
+with a reason.
 
 Scale: lines are joined to their file's header on ``file_id``. The header
 table has one row per file, so adaptive execution broadcasts it when small;
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lendscope.columns import FIELD_TYPES, LOAN_FIELDS
 from lendscope.functions import parse_decimal, strip_unicode, whole_number
+from lendscope.functions.numbers import DECIMAL_PATTERN
 
 # Spellings of a missing value in a delivered field, compared exactly.
 MISSING_FIELD_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>")
@@ -26,7 +28,11 @@ MISSING_FIELD_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "
 # One field, preceded by a comma: a quoted field (doubled quotes inside) or an
 # unquoted run without commas or quotes. Possessive quantifiers keep the Java
 # matcher from backtracking or recursing per character on very long fields.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+FIELD_PATTERN = rf",({FIELD})"
+# A whole line as comma-separated fields, and a whole line of exactly twelve.
+WELL_FORMED_LINE = rf"^{FIELD}(?:,{FIELD})*+\z"
+LOAN_LINE = rf"^{FIELD}(?:,{FIELD}){{{len(LOAN_FIELDS) - 1}}}\z"
 BOM = "\ufeff"
 
 
@@ -92,19 +98,20 @@ def tokenized_lines(lines: DataFrame) -> DataFrame:
     )
     headers = file_headers(lines)
     joined = body.join(headers, "file_id", "left")
-    fields = split_fields(F.col("_text"))
-    covered = F.array_join(fields, ",") == F.col("_text")
+    text = F.col("_text")
     reason = (
         F.when(F.col("header_names").isNull(), F.lit("no_header"))
         .when(~F.col("header_ok"), F.lit("header_mismatch"))
-        .when(~covered, F.lit("malformed_quotes"))
-        .when(F.size(fields) != len(LOAN_FIELDS), F.lit("field_count"))
+        .when(~text.rlike(WELL_FORMED_LINE), F.lit("malformed_quotes"))
+        .when(~text.rlike(LOAN_LINE), F.lit("field_count"))
     )
+    # Fields are split only for readable lines, once each, after the cheaper whole-line checks.
+    fields = F.when(reason.isNull(), F.transform(split_fields(text), unquote))
     return joined.select(
         "file_id",
         "line_no",
         "line",
-        F.transform(fields, unquote).alias("fields"),
+        fields.alias("fields"),
         "header_names",
         reason.alias("reason"),
     )
@@ -122,18 +129,20 @@ def raw_loan_fields(tokenized: DataFrame) -> DataFrame:
 
 
 def typed_loan_rows(raw: DataFrame) -> DataFrame:
-    """Typed raw loans: missing tokens become null, numbers parse as plain decimals."""
-    cols = []
-    for c in LOAN_FIELDS:
-        value = missing_to_null(F.col(c))
-        kind = FIELD_TYPES[c]
-        if kind == "string":
-            cols.append(value.alias(c))
-        elif kind == "double":
-            cols.append(parse_decimal(value).alias(c))
-        else:
-            cols.append(whole_number(parse_decimal(value)).alias(c))
-    return raw.select("file_id", "line_no", *cols)
+    """Typed raw loans: missing tokens become null, numbers parse as plain decimals.
+
+    Each step is its own projection, so every regular expression runs once per
+    field: a value used twice by the next step is not re-derived inside it.
+    """
+    numeric = [c for c in LOAN_FIELDS if FIELD_TYPES[c] != "string"]
+    present = raw.select("file_id", "line_no", *[missing_to_null(F.col(c)).alias(c) for c in LOAN_FIELDS])
+    stripped = present.withColumns({c: strip_unicode(F.col(c)) for c in numeric})
+    parsed = stripped.withColumns(
+        {c: F.when(F.col(c).rlike(DECIMAL_PATTERN), F.col(c).try_cast("double")) for c in numeric}
+    )
+    return parsed.withColumns(
+        {c: whole_number(F.col(c)) for c in numeric if FIELD_TYPES[c] == "bigint"}
+    ).select("file_id", "line_no", *LOAN_FIELDS)
 
 
 def quarantined_lines(tokenized: DataFrame) -> DataFrame:

@@ -18,9 +18,13 @@ def exact_quantile(col: str, q: float) -> Column:
     return F.percentile(F.col(col), F.lit(q))
 
 
-def approx_accuracy(relative_rank_error: float) -> int:
-    """``percentile_approx`` accuracy whose guaranteed rank error is ``relative_rank_error``."""
-    return max(1, int(round(1.0 / relative_rank_error)))
+def approx_accuracy(relative_rank_error: float, margin: int = 10) -> int:
+    """``percentile_approx`` accuracy that keeps the rank error ``margin`` times inside the allowed one.
+
+    The sketch's memory grows with the accuracy, not with the rows, so the
+    margin is cheap.
+    """
+    return max(1, int(round(margin / relative_rank_error)))
 
 
 def approx_quantile(col: str, q: float, relative_rank_error: float) -> Column:

@@ -2,7 +2,8 @@
 
 Each constant states what one named job returns, written independently of the
 Spark plans over views named after the tables (``loan_book``,
-``loan_outcomes``). The tests run both and compare. Jobs that depend on the
+``loan_outcomes``). Timestamps come out as UTC wall-clock ``TIMESTAMP``
+values, as Spark returns them in a UTC session. The tests run both and compare. Jobs that depend on the
 fitted model have no entry here; they are tested against a brute-force solve
 and their laws instead.
 """
@@ -31,7 +32,8 @@ _FIELDS = (
 # The current book and every cleaning step, as a chain of common table expressions.
 CLEANING_STEPS_SQL = f"""
 current_loans AS (
-  SELECT loan_id, originator_code, application_ts, received_at, person_age, person_income,
+  SELECT loan_id, originator_code, application_ts AT TIME ZONE 'UTC' AS application_ts,
+         received_at AT TIME ZONE 'UTC' AS received_at, person_age, person_income,
          person_home_ownership, {_nan('person_emp_length')} AS person_emp_length, loan_intent, loan_grade,
          loan_amnt, {_nan('loan_int_rate')} AS loan_int_rate, loan_status,
          {_nan('loan_percent_income')} AS loan_percent_income, cb_person_default_on_file,
@@ -427,12 +429,12 @@ MERGE_LOAN_OUTCOMES_SQL = _with(
 SELECT c.loan_id,
   CASE WHEN l.loan_id IS NOT NULL THEN l.loan_status ELSE c.loan_status END AS loan_status,
   CASE WHEN l.loan_id IS NOT NULL THEN 'outcome' ELSE 'book' END AS status_source,
-  l.observed_at AS status_observed_at
+  l.observed_at AT TIME ZONE 'UTC' AS status_observed_at
 FROM current_loans c LEFT JOIN latest l ON c.loan_id = l.loan_id"""
 )
 
-ORPHAN_OUTCOMES_SQL = """SELECT loan_id, count(*) AS messages, min(observed_at) AS first_observed_at,
-  max(observed_at) AS last_observed_at
+ORPHAN_OUTCOMES_SQL = """SELECT loan_id, count(*) AS messages, min(observed_at) AT TIME ZONE 'UTC' AS first_observed_at,
+  max(observed_at) AT TIME ZONE 'UTC' AS last_observed_at
 FROM loan_outcomes WHERE loan_id NOT IN (SELECT loan_id FROM loan_book)
 GROUP BY loan_id ORDER BY loan_id"""
 

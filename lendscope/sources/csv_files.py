@@ -39,3 +39,38 @@ def read_csv_with_header(spark: SparkSession, path: str, schema: str | None = No
 def header_names(spark: SparkSession, path: str) -> list:
     """Column names as the reader sees them (the mark must not appear in the first)."""
     return spark.read.option("header", True).csv(path).columns
+
+
+def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed loan CSV files as typed raw loans.
+
+    Spark's CSV reader handles quoting, a leading byte-order mark and CRLF line
+    ends; every field is read as text, header names are normalised (outer
+    white space stripped, lower-cased, spaces to underscores), missing-value
+    spellings become null and numbers parse as plain decimals, exactly as for
+    delivered CSV lines.
+    """
+    from lendscope.columns import FIELD_TYPES, LOAN_FIELDS
+    from lendscope.functions.numbers import DECIMAL_PATTERN, whole_number
+    from lendscope.functions.text import strip_unicode
+    from lendscope.sources.csv_lines import missing_to_null
+
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("mode", "PERMISSIVE")
+        .option("nullValue", None)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    names = [" ".join(c.strip().lower().split(" ")).replace(" ", "_") for c in raw.columns]
+    renamed = raw.toDF(*names)
+    present = renamed.select(*[missing_to_null(F.col(c)).alias(c) for c in LOAN_FIELDS if c in names])
+    numeric = [c for c in LOAN_FIELDS if c in names and FIELD_TYPES[c] != "string"]
+    stripped = present.withColumns({c: strip_unicode(F.col(c)) for c in numeric})
+    parsed = stripped.withColumns(
+        {c: F.when(F.col(c).rlike(DECIMAL_PATTERN), F.col(c).try_cast("double")) for c in numeric}
+    )
+    return parsed.withColumns({c: whole_number(F.col(c)) for c in numeric if FIELD_TYPES[c] == "bigint"})

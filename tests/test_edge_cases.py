@@ -318,3 +318,14 @@ def test_outcomes_latest_observation_wins_regardless_of_arrival(spark):
 def test_header_names(spark, raw, expected):
     got = spark.createDataFrame([(raw,)], "n string").select(normalize_header_name(F.col("n"))).first()[0]
     assert got == expected
+
+
+def test_cleaning_fit_reproduces_the_batch_cleaning(spark, small_dir):
+    from lendscope.plans.book import book_plan
+
+    plan = book_plan(spark, small_dir)
+    fit = plan.cleaning.fit()
+    again = fit.apply(plan.cleaning.deduped)
+    a = sorted(map(tuple, again.collect()), key=repr)
+    b = sorted(map(tuple, plan.cleaned.collect()), key=repr)
+    assert a == b

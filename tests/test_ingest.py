@@ -103,3 +103,25 @@ def test_bom_export_round_trip(spark, scratch_dir):
     assert header_names(spark, path)[0] == "loan_grade"
     back = read_csv_with_header(spark, path, "loan_grade string, total_loans bigint, default_rate double")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_read_loan_csv_file(spark, scratch_dir):
+    from lendscope.sources.csv_files import read_loan_csv
+
+    # A made-up delivered file: mark, CRLF line ends, odd header spellings, missing tokens, junk numbers.
+    text = (
+        "\ufeff Person Age ,person_income,PERSON_HOME_OWNERSHIP,person_emp_length,loan intent,loan_grade,loan_amnt,"
+        "loan_int_rate,loan_status,loan_percent_income,cb_person_default_on_file,cb_person_cred_hist_length\r\n"
+        '22,59000,RENT,123.0,"PERSONAL, misc",D,35000,16.02,1,0.59,Y,3\r\n'
+        "21,NA,own,,EDUCATION,B,1000,null,0,0.1,N,x\r\n"
+    )
+    path = f"{scratch_dir}/one-delivery.csv"
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    rows = sorted(read_loan_csv(spark, path).collect(), key=lambda r: r["person_age"])
+    assert [r["person_age"] for r in rows] == [21, 22]
+    assert rows[1]["loan_intent"] == "PERSONAL, misc"
+    assert rows[1]["loan_int_rate"] == 16.02 and rows[1]["loan_status"] == 1
+    assert rows[0]["person_income"] is None and rows[0]["person_emp_length"] is None
+    assert rows[0]["loan_int_rate"] is None and rows[0]["cb_person_cred_hist_length"] is None
+    assert rows[0]["person_home_ownership"] == "own"

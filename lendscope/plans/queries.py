@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from lendscope.columns import BOOK_COLUMNS, CATEGORY_FIELDS, LOAN_FIELDS, LOAN_ID, SEGMENT_ADDED
 from lendscope.operators import cleaning, evaluation, profiling, review, summaries
 from lendscope.operators import model as model_ops
-from lendscope.operators.banding import LOAN_BANDS
-from lendscope.operators.scorecard import score_components
 from lendscope.operators.versions import merge_loan_outcomes as merge_outcomes_op
 from lendscope.operators.versions import orphan_outcomes as orphan_outcomes_op
 from lendscope.plans import segmentation

@@ -24,15 +24,15 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.columns import LOAN_FIELDS
+from lendscope.columns import BOOK_COLUMNS, LOAN_FIELDS
 from lendscope.operators import evaluation, profiling, review, summaries
-from lendscope.operators.versions import apply_outcomes, latest_loan_versions
+from lendscope.operators.versions import apply_outcomes, latest_loan_versions, orphan_outcomes
 from lendscope.plans.cleaning import CleaningPlan
 from lendscope.plans.modeling import ModelPlan
 from lendscope.plans.reuse import checkpointed
 from lendscope.plans.segmentation import high_risk_borrowers, segment_loans
 from lendscope.sources.csv_files import write_csv_with_bom
-from lendscope.sources.tables import read_loan_book, read_loan_outcomes
+from lendscope.sources.tables import LOAN_CSV_LINES, LOAN_FILES, read_loan_book, read_loan_outcomes, read_table
 
 STAGES = ("current", "clean", "segment", "model", "report")
 
@@ -89,17 +89,41 @@ class RunFolder:
     def read(self, stage: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(stage, table, committed=True))
 
+    def reuse(self, df: DataFrame) -> DataFrame:
+        """Materialise an intermediate that several of a stage's tables read."""
+        return checkpointed(df)
+
     def model_path(self, stage: str = "model", committed: bool = True) -> str:
         return self.path(stage, "default_model", committed=committed)
 
 
+def _ingest_stage(run: RunFolder, tables_dir: str) -> None:
+    """Delivered CSV lines -> typed raw loans, quarantined lines, per-file reconciliation."""
+    from lendscope.sources import csv_lines
+
+    spark = run.spark
+    lines = read_table(spark, tables_dir, LOAN_CSV_LINES)
+    tokenized = run.reuse(csv_lines.tokenized_lines(lines))
+    run.write(csv_lines.typed_loan_rows(csv_lines.raw_loan_fields(tokenized)), "ingest", "typed_loan_rows")
+    run.write(csv_lines.quarantined_lines(tokenized), "ingest", "quarantined_lines")
+    files = read_table(spark, tables_dir, LOAN_FILES)
+    run.write(csv_lines.reconcile_row_counts(files, tokenized), "ingest", "file_reconciliation", export_csv=True)
+    run.commit("ingest", ["typed_loan_rows", "quarantined_lines", "file_reconciliation"])
+
+
 def _current_stage(run: RunFolder, tables_dir: str, merge_outcomes: bool) -> None:
     spark = run.spark
-    current = latest_loan_versions(read_loan_book(spark, tables_dir))
+    book = read_loan_book(spark, tables_dir).select(*BOOK_COLUMNS)
+    current = latest_loan_versions(book)
+    tables = ["current_loans", "raw_duplicate_count"]
     if merge_outcomes:
-        current = apply_outcomes(current, read_loan_outcomes(spark, tables_dir))
+        outcomes = read_loan_outcomes(spark, tables_dir)
+        current = apply_outcomes(current, outcomes)
+        run.write(orphan_outcomes(book, outcomes), "current", "orphan_outcomes")
+        tables.append("orphan_outcomes")
     run.write(current, "current", "current_loans")
-    run.commit("current", ["current_loans"])
+    run.write(profiling.duplicate_rows(book, scope="raw_rows"), "current", "raw_duplicate_count")
+    run.commit("current", tables)
 
 
 def _clean_stage(run: RunFolder) -> None:
@@ -184,9 +208,17 @@ def run_workflow(
     out_dir: str,
     merge_outcomes: bool = False,
     stop_after: str | None = None,
+    ingest: bool = False,
 ) -> RunFolder:
-    """Run every stage not yet committed in ``out_dir``; ``stop_after`` ends the run early."""
+    """Run every stage not yet committed in ``out_dir``; ``stop_after`` ends the run early.
+
+    ``ingest`` also parses the delivered CSV lines (an independent stage whose
+    typed rows feed the book upstream of this workflow).
+    """
     run = RunFolder(spark, out_dir)
+    if ingest and not run.is_done("ingest"):
+        run.begin("ingest")
+        _ingest_stage(run, tables_dir)
     for stage in STAGES:
         if not run.is_done(stage):
             run.begin(stage)

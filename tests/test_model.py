@@ -33,10 +33,12 @@ def newton_optimum(Z, y, w):
     return theta
 
 
-def test_fit_reaches_the_penalised_optimum(spark, small_dir):
+@pytest.mark.parametrize("width_limit", [model_ops.MAX_NORMAL_EQUATION_FEATURES, 0], ids=["irls", "lbfgs"])
+def test_fit_reaches_the_penalised_optimum(spark, small_dir, monkeypatch, width_limit):
+    monkeypatch.setattr(model_ops, "MAX_NORMAL_EQUATION_FEATURES", width_limit)
     plan = book_plan(spark, small_dir)
-    fitted = plan.modeling.model
     train = plan.modeling.train
+    fitted = model_ops.fit_default_model(train)
     rows = fitted.transform(train).select(vector_to_array("features").alias("x"), "default_flag").collect()
     X = np.array([r["x"] for r in rows])
     y = np.array([float(r["default_flag"]) for r in rows])

@@ -37,3 +37,22 @@ def test_stopped_run_resumes_and_matches_uninterrupted(spark, small_dir, scratch
         b = canon_rows(clean.read(stage, table).collect())
         assert a == b, (stage, table)
     assert resumed.read("model", "scored_loans").count() == resumed.read("segment", "segmented_loans").count()
+
+
+def test_run_with_ingest_and_outcomes_writes_every_table(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from lendscope.plans import queries
+
+    run = run_workflow(spark, small_dir, f"{scratch_dir}/run-full", merge_outcomes=True, ingest=True, stop_after="clean")
+    assert run.read("ingest", "typed_loan_rows").count() == queries.ingest_loan_csv_files(spark, small_dir).count()
+    reconciliation = run.read("ingest", "file_reconciliation")
+    totals = reconciliation.agg(F.sum("parsed_rows"), F.sum("quarantined_lines")).first()
+    assert totals[1] == run.read("ingest", "quarantined_lines").count()
+    assert run.read("current", "orphan_outcomes").count() == queries.orphan_outcomes(spark, small_dir).count()
+    merged = {r["loan_id"]: r["loan_status"] for r in queries.merge_loan_outcomes(spark, small_dir).collect()}
+    stored = {r["loan_id"]: r["loan_status"] for r in run.read("current", "current_loans").collect()}
+    assert merged == stored
+    raw_dupes = run.read("current", "raw_duplicate_count").first()["duplicate_rows"]
+    expected = [r for r in queries.duplicate_count(spark, small_dir).collect() if r["scope"] == "raw_rows"][0]
+    assert raw_dupes == expected["duplicate_rows"]

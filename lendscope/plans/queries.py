@@ -511,3 +511,23 @@ def overview_series(spark: SparkSession, tables_dir: str) -> DataFrame:
         evaluation.performance_long(plan.modeling.performance),
         summaries.probability_band_summary(scored),
     )
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def roll_rate_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-to-month transitions between servicing statuses, with their shares."""
+    from lendscope.operators import monitoring
+
+    return monitoring.roll_rate_matrix(book_plan(spark, tables_dir).outcomes)
+
+
+def originator_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered-file quality per originator: re-sends, quarantined lines, short files."""
+    from lendscope.operators import monitoring
+    from lendscope.sources import csv_lines
+
+    plan = book_plan(spark, tables_dir)
+    reconciliation = csv_lines.reconcile_row_counts(plan.files, _tokenized(spark, tables_dir))
+    return monitoring.originator_file_quality(plan.files, reconciliation)

@@ -633,3 +633,45 @@ SELECT f.file_id, f.file_name, f.declared_rows,
        WHEN coalesce(p.parsed_rows, 0) < f.declared_rows THEN 'short' ELSE 'over' END AS status
 FROM loan_files f LEFT JOIN per_file p ON f.file_id = p.file_id
 ORDER BY f.file_id"""
+
+ROLL_RATE_MATRIX_SQL = """WITH month_end AS (
+  SELECT loan_id, CAST(date_trunc('month', observed_at AT TIME ZONE 'UTC') AS DATE) AS month,
+    arg_max(loan_status, observed_at) AS status
+  FROM loan_outcomes GROUP BY 1, 2
+), steps AS (
+  SELECT status AS from_status,
+    lead(status) OVER (PARTITION BY loan_id ORDER BY month) AS to_status,
+    lead(month) OVER (PARTITION BY loan_id ORDER BY month) AS next_month, month
+  FROM month_end
+), counted AS (
+  SELECT from_status, to_status, count(*) AS transitions FROM steps
+  WHERE next_month = CAST(month + INTERVAL 1 MONTH AS DATE) GROUP BY 1, 2
+)
+SELECT from_status, to_status, transitions,
+  transitions / sum(transitions) OVER (PARTITION BY from_status) AS share
+FROM counted ORDER BY from_status, to_status"""
+
+ORIGINATOR_FILE_QUALITY_SQL = f"""WITH {_CSV_STEPS_SQL},
+per_file AS (
+  SELECT file_id, count(*) AS data_lines, count(*) FILTER (WHERE reason IS NULL) AS parsed_rows,
+    count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined_lines
+  FROM tokenized GROUP BY file_id
+),
+reconciled AS (
+  SELECT f.file_id, f.file_name,
+    CASE WHEN regexp_extract(f.file_name, '_or([0-9]+)_', 1) <> '' THEN 'OR-' || regexp_extract(f.file_name, '_or([0-9]+)_', 1) END AS originator_code,
+    coalesce(p.data_lines, 0) AS data_lines, coalesce(p.parsed_rows, 0) AS parsed_rows,
+    coalesce(p.quarantined_lines, 0) AS quarantined_lines,
+    CASE WHEN f.declared_rows IS NULL THEN 'no_manifest'
+         WHEN coalesce(p.parsed_rows, 0) = f.declared_rows THEN 'match'
+         WHEN coalesce(p.parsed_rows, 0) < f.declared_rows THEN 'short' ELSE 'over' END AS status
+  FROM loan_files f LEFT JOIN per_file p ON f.file_id = p.file_id
+)
+SELECT originator_code, count(*) AS files, count(*) - count(DISTINCT file_name) AS resent_files,
+  CAST(sum(data_lines) AS BIGINT) AS data_lines, CAST(sum(parsed_rows) AS BIGINT) AS parsed_rows,
+  CAST(sum(quarantined_lines) AS BIGINT) AS quarantined_lines,
+  count(*) FILTER (WHERE status = 'short') AS short_files,
+  count(*) FILTER (WHERE status = 'no_manifest') AS no_manifest_files,
+  CASE WHEN sum(data_lines) = 0 THEN NULL ELSE sum(quarantined_lines) / sum(data_lines) END AS quarantine_share
+FROM reconciled WHERE originator_code IS NOT NULL GROUP BY originator_code
+ORDER BY quarantine_share DESC NULLS LAST, originator_code"""

@@ -33,7 +33,7 @@ def approx_quantile(col: str, q: float, relative_rank_error: float) -> Column:
 
 
 def scalar_row(df: DataFrame) -> dict:
-    """Collect a one-row aggregate (a handful of statistics) to the driver."""
+    """Collect a one-row aggregate (a handful of statistics) to the Spark driver."""
     row = df.first()
     return {} if row is None else row.asDict()
 

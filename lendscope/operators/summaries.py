@@ -94,6 +94,15 @@ def default_rate_all_dimensions(cleaned: DataFrame, dims: tuple = DEFAULT_RATE_D
     )
 
 
+def one_dimension(stacked: DataFrame, key: str) -> DataFrame:
+    """One summary out of the stacked table, shaped and ordered as ``default_rate_summary`` gives it."""
+    return (
+        stacked.where(F.col("dimension") == F.lit(key))
+        .select(F.col("dimension_value").alias(key), *DEFAULT_RATE_MEASURES)
+        .orderBy(F.desc_nulls_last("default_rate"), F.desc("total_loans"), F.asc(key))
+    )
+
+
 def default_rate_measures_names() -> list:
     return [c for c in DEFAULT_RATE_MEASURES if c != "default_rate"]
 

@@ -67,6 +67,8 @@ class CleaningPlan:
     ``reuse`` materialises the two frames that several statistics and later
     stages read: the normalised loans (read by the median jobs and the
     imputation) and the cleaned loans (read by every summary and the model).
+    ``keep_cleaned``, when given, materialises the cleaned loans instead, for
+    instance straight into a run's output table.
     """
 
     def __init__(
@@ -74,10 +76,12 @@ class CleaningPlan:
         book: DataFrame,
         current: DataFrame | None = None,
         reuse: Callable[[DataFrame], DataFrame] = identity,
+        keep_cleaned: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.book = book
         self._current = current
         self.reuse = reuse
+        self.keep_cleaned = keep_cleaned or reuse
 
     @cached_property
     def current(self) -> DataFrame:
@@ -110,7 +114,7 @@ class CleaningPlan:
     @cached_property
     def cleaned(self) -> DataFrame:
         banded = add_loan_bands(self.capping.frame)
-        return self.reuse(cleaning.risk_indicator_flags(banded).select(*CLEANED_COLUMNS))
+        return self.keep_cleaned(cleaning.risk_indicator_flags(banded).select(*CLEANED_COLUMNS))
 
     def fit(self) -> CleaningFit:
         """The statistics this run used; the per-grade medians are collected when few, as they are."""

@@ -128,12 +128,18 @@ def _current_stage(run: RunFolder, tables_dir: str, merge_outcomes: bool) -> Non
 
 def _clean_stage(run: RunFolder) -> None:
     current = run.read("current", "current_loans")
-    plan = CleaningPlan(current, current=current, reuse=checkpointed)
-    run.write(plan.cleaned, "clean", "cleaned_loans")
-    cleaned = run.spark.read.parquet(run.path("clean", "cleaned_loans"))
+
+    def keep(df: DataFrame) -> DataFrame:
+        run.write(df, "clean", "cleaned_loans")
+        return run.spark.read.parquet(run.path("clean", "cleaned_loans"))
+
+    plan = CleaningPlan(current, current=current, reuse=checkpointed, keep_cleaned=keep)
+    cleaned = plan.cleaned
     names = ["cleaned_loans"]
+    # All seven summaries come from one grouping-sets aggregate over one scan.
+    stacked = run.reuse(summaries.default_rate_all_dimensions(cleaned))
     for name, key in DEFAULT_RATE_TABLES:
-        run.write(summaries.default_rate_summary(cleaned, key), "clean", name, export_csv=True)
+        run.write(summaries.one_dimension(stacked, key), "clean", name, export_csv=True)
         names.append(name)
     run.write(plan.rejected, "clean", "quarantined_loans")
     checks = profiling.null_counts(current, "before").unionByName(profiling.null_counts(cleaned, "after"))

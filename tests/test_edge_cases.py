@@ -329,3 +329,18 @@ def test_cleaning_fit_reproduces_the_batch_cleaning(spark, small_dir):
     a = sorted(map(tuple, again.collect()), key=repr)
     b = sorted(map(tuple, plan.cleaned.collect()), key=repr)
     assert a == b
+
+
+def test_one_dimension_equals_its_own_summary(spark, small_dir):
+    from lendscope.operators.summaries import DEFAULT_RATE_DIMENSIONS, default_rate_all_dimensions, one_dimension
+    from lendscope.plans.book import book_plan
+
+    cleaned = book_plan(spark, small_dir).cleaned
+    stacked = default_rate_all_dimensions(cleaned)
+    for key in DEFAULT_RATE_DIMENSIONS:
+        a = one_dimension(stacked, key).collect()
+        b = default_rate_summary(cleaned, key).collect()
+        assert [r[0] for r in a] == [r[0] for r in b]
+        for x, y in zip(a, b):
+            assert x[1:4] == y[1:4]
+            assert all(v == pytest.approx(w) for v, w in zip(x[4:], y[4:]) if v is not None)

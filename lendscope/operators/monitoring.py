@@ -66,3 +66,21 @@ def originator_file_quality(files: DataFrame, reconciliation: DataFrame) -> Data
     return grouped.withColumn(
         "quarantine_share", F.try_divide(F.col("quarantined_lines").cast("double"), F.col("data_lines").cast("double"))
     ).orderBy(F.desc_nulls_last("quarantine_share"), "originator_code")
+
+
+def score_drift_by_month(scored: DataFrame) -> DataFrame:
+    """Per UTC application month: scored loans, mean probability, share at 0.5 or more, actual rate, pending loans."""
+    p = F.col("predicted_default_probability")
+    return (
+        scored.groupBy(utc_month("application_ts").alias("application_month"))
+        .agg(
+            F.count(p).alias("scored_loans"),
+            F.avg(p).alias("average_predicted_default_probability"),
+            F.try_divide(F.count_if(p >= F.lit(0.5)).cast("double"), F.count(p).cast("double")).alias(
+                "high_probability_share"
+            ),
+            F.avg("default_flag").alias("actual_default_rate"),
+            F.count_if(F.col("default_flag").isNull()).cast("bigint").alias("pending_loans"),
+        )
+        .orderBy("application_month")
+    )

@@ -531,3 +531,10 @@ def originator_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = book_plan(spark, tables_dir)
     reconciliation = csv_lines.reconcile_row_counts(plan.files, _tokenized(spark, tables_dir))
     return monitoring.originator_file_quality(plan.files, reconciliation)
+
+
+def score_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model scores by application month, to see whether new business drifts from the training book."""
+    from lendscope.operators import monitoring
+
+    return monitoring.score_drift_by_month(book_plan(spark, tables_dir).scored)

@@ -86,3 +86,23 @@ def test_approximate_statistics_within_their_rank_error(spark, medium_dir):
     assert aged.count() == cleaned.count()
     medians = {r["loan_grade"]: r for r in q.approx_grade_medians(spark, medium_dir).collect()}
     assert "UNKNOWN" in medians
+
+
+def test_score_drift_matches_brute_force(spark, small_dir):
+    import pandas as pd
+
+    got = {r["application_month"]: r for r in q.score_drift_by_month(spark, small_dir).collect()}
+    rows = q.book_plan(spark, small_dir).scored.select(
+        "application_ts", "predicted_default_probability", "default_flag"
+    ).collect()
+    df = pd.DataFrame([r.asDict() for r in rows])
+    df["month"] = pd.to_datetime(df["application_ts"]).dt.to_period("M").dt.to_timestamp().dt.date
+    for month, part in df.groupby("month"):
+        r = got[month]
+        p = part["predicted_default_probability"].dropna()
+        assert r["scored_loans"] == len(p)
+        if len(p):
+            assert r["average_predicted_default_probability"] == pytest.approx(p.mean())
+            assert r["high_probability_share"] == pytest.approx((p >= 0.5).mean())
+        assert r["pending_loans"] == int(part["default_flag"].isna().sum())
+    assert len(got) == df["month"].nunique()

@@ -8,7 +8,7 @@ the seed, never on input order or partitioning.
 Picking the first ``quota`` keys of a class without sorting the class in one
 task: the leading 20 bits of the key define ordered buckets; per-bucket counts
 (a small table) locate the bucket where each quota runs out, and only the rows
-of that one bucket are ranked.
+of that one bucket are ranked, down to one cut point per class.
 """
 
 from __future__ import annotations
@@ -48,39 +48,55 @@ def stratified_split(
     seed: int = SPLIT_SEED,
     id_col: str = LOAN_ID,
 ) -> DataFrame:
-    """``df`` with a ``split`` column, train or test. ``target`` must be a small set of classes."""
-    spark = df.sparkSession
-    class_rows = {r[0]: r[1] for r in df.groupBy(target).count().collect()}
-    quotas = class_quotas(class_rows, test_fraction)
+    """``df`` with a ``split`` column, train or test. ``target`` must be a small set of classes.
 
+    Per-bucket counts (kept as a small table that also gives the class sizes)
+    locate each class's edge bucket; ranking that one bucket's rows gives a cut
+    point, one row per class; the split itself is then a projection with
+    literal comparisons, with no join or shuffle of the rows.
+    """
+    spark = df.sparkSession
     keyed = df.withColumn("_key", split_key(seed, id_col)).withColumn(
         "_bucket", F.conv(F.substring("_key", 1, BUCKET_HEX_DIGITS), 16, 10).cast("bigint")
     )
-    cumulative = (
-        keyed.groupBy(target, "_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_through", F.sum("_n").over(Window.partitionBy(target).orderBy("_bucket")))
-    )
-    quota_df = spark.createDataFrame(
-        [(c, q) for c, q in quotas.items()], f"{target} {df.schema[target].dataType.simpleString()}, _quota bigint"
-    )
-    edges = (
-        cumulative.join(F.broadcast(quota_df), target)
-        .where((F.col("_through") >= F.col("_quota")) & (F.col("_quota") > 0))
-        .groupBy(target)
-        .agg(F.min(F.struct("_bucket", (F.col("_quota") - F.col("_through") + F.col("_n")).alias("_need"))).alias("_e"))
-        .select(target, F.col("_e._bucket").alias("_edge"), F.col("_e._need").alias("_need"))
-    )
-    # One row per class at most, so the broadcast is bounded by the number of classes.
-    placed = keyed.join(F.broadcast(edges), target, "left").withColumn(
-        "_edge", F.coalesce(F.col("_edge"), F.lit(-1).cast("bigint"))
-    )
-    clear = placed.where(F.col("_bucket") != F.col("_edge")).withColumn(
-        "split", F.when(F.col("_bucket") < F.col("_edge"), F.lit("test")).otherwise(F.lit("train"))
-    )
-    edge_rows = (
-        placed.where(F.col("_bucket") == F.col("_edge"))
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(target).orderBy("_key", id_col)))
-        .withColumn("split", F.when(F.col("_rank") <= F.col("_need"), F.lit("test")).otherwise(F.lit("train")))
+    counts = keyed.groupBy(target, "_bucket").agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        class_rows = {r[0]: r[1] for r in counts.groupBy(target).agg(F.sum("_n")).collect()}
+        quotas = class_quotas(class_rows, test_fraction)
+        quota_df = spark.createDataFrame(
+            [(c, q) for c, q in quotas.items()], f"{target} {df.schema[target].dataType.simpleString()}, _quota bigint"
+        )
+        cumulative = counts.withColumn("_through", F.sum("_n").over(Window.partitionBy(target).orderBy("_bucket")))
+        # The quota table has one row per class, so its broadcast is bounded by the number of classes.
+        edges = [
+            tuple(r)
+            for r in cumulative.join(F.broadcast(quota_df), target)
+            .where((F.col("_through") >= F.col("_quota")) & (F.col("_quota") > 0))
+            .groupBy(target)
+            .agg(F.min(F.struct("_bucket", (F.col("_quota") - F.col("_through") + F.col("_n")).alias("_need"))).alias("_e"))
+            .select(target, F.col("_e._bucket"), F.col("_e._need"))
+            .collect()
+        ]
+    finally:
+        counts.unpersist()
+    # Within each class's edge bucket, the cut is the (key, id) of the last test row: one row per class.
+    cuts = {}
+    for cls, edge, need in edges:
+        ranked = (
+            keyed.where((F.col(target) == F.lit(cls)) & (F.col("_bucket") == F.lit(edge)))
+            .withColumn("_rank", F.row_number().over(Window.orderBy("_key", id_col)))
+            .where(F.col("_rank") == F.lit(need))
+            .select("_key", id_col)
+            .first()
+        )
+        cuts[cls] = (edge, ranked["_key"], ranked[id_col])
+    in_test = F.lit(False)
+    for cls, (edge, cut_key, cut_id) in cuts.items():
+        key, bucket = F.col("_key"), F.col("_bucket")
+        upto_cut = (key < F.lit(cut_key)) | ((key == F.lit(cut_key)) & (F.col(id_col) <= F.lit(cut_id)))
+        in_test = in_test | (
+            (F.col(target) == F.lit(cls)) & ((bucket < F.lit(edge)) | ((bucket == F.lit(edge)) & upto_cut))
+        )
+    return keyed.withColumn("split", F.when(in_test, F.lit("test")).otherwise(F.lit("train"))).select(
+        *df.columns, "split"
     )
-    return clear.select(*df.columns, "split").unionByName(edge_rows.select(*df.columns, "split"))

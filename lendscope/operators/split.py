@@ -79,17 +79,25 @@ def stratified_split(
         ]
     finally:
         counts.unpersist()
-    # Within each class's edge bucket, the cut is the (key, id) of the last test row: one row per class.
+    # Within each class's edge bucket, the cut is the (key, id) of the last test row: one row per class,
+    # found for all classes in one scan of their edge buckets.
     cuts = {}
-    for cls, edge, need in edges:
+    if edges:
+        at_edge = F.lit(False)
+        need = F.lit(None).cast("bigint")
+        for cls, edge, needed in edges:
+            this = (F.col(target) == F.lit(cls)) & (F.col("_bucket") == F.lit(edge))
+            at_edge = at_edge | this
+            need = F.when(F.col(target) == F.lit(cls), F.lit(needed)).otherwise(need)
         ranked = (
-            keyed.where((F.col(target) == F.lit(cls)) & (F.col("_bucket") == F.lit(edge)))
-            .withColumn("_rank", F.row_number().over(Window.orderBy("_key", id_col)))
-            .where(F.col("_rank") == F.lit(need))
-            .select("_key", id_col)
-            .first()
+            keyed.where(at_edge)
+            .withColumn("_rank", F.row_number().over(Window.partitionBy(target).orderBy("_key", id_col)))
+            .where(F.col("_rank") == need)
+            .select(target, "_key", id_col)
+            .collect()
         )
-        cuts[cls] = (edge, ranked["_key"], ranked[id_col])
+        edge_of = {cls: edge for cls, edge, _ in edges}
+        cuts = {r[0]: (edge_of[r[0]], r[1], r[2]) for r in ranked}
     in_test = F.lit(False)
     for cls, (edge, cut_key, cut_id) in cuts.items():
         key, bucket = F.col("_key"), F.col("_bucket")

@@ -443,7 +443,7 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     plan = book_plan(spark, tables_dir)
     path = _saved_model_path(spark, tables_dir)
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(spark.newSession()).load(path)
     before = model_ops.probability_of_default(plan.modeling.model, plan.segmented).withColumnRenamed(
         "predicted_default_probability", "probability_before"
     )
@@ -458,7 +458,7 @@ def score_pending_applications(spark: SparkSession, tables_dir: str) -> DataFram
     from pyspark.ml import PipelineModel
 
     plan = book_plan(spark, tables_dir)
-    reloaded = PipelineModel.load(_saved_model_path(spark, tables_dir))
+    reloaded = PipelineModel.read().session(spark.newSession()).load(_saved_model_path(spark, tables_dir))
     pending = plan.segmented.where(F.col("loan_status").isNull())
     return model_ops.score_loans(reloaded, pending).select(
         LOAN_ID,

@@ -65,29 +65,32 @@ def exact_roc_auc(scored_test: DataFrame, target: str = TARGET, score: str = "pr
     return float(evaluator.evaluate(rows))
 
 
-def approx_roc_auc(scored_test: DataFrame, target: str = TARGET, score: str = "predicted_default_probability", bins: int = 1 << 16) -> DataFrame:
-    """ROC AUC from per-bin class counts over ``bins`` equal-width score bins in [0, 1].
+def approx_roc_auc(scored_test: DataFrame, target: str = TARGET, score: str = "predicted_default_probability", bins: int = 1024) -> DataFrame:
+    """ROC AUC from class counts in score bins of about equal row count.
 
-    Pairs in different bins are ordered exactly; pairs sharing a bin count one
-    half, so the error is at most half the share of positive-negative pairs that
-    share a bin. The bin table has at most ``bins`` rows whatever the data size.
+    Pairs in different bins are ordered exactly and pairs sharing a bin count one half, so the error is at
+    most half a bin's share of the rarer class's pairs, however closely scores are packed. A score on a
+    bin's edge has a bin of its own, where one half is exact.
     """
     from pyspark.sql import Window
 
-    s = F.col(score).cast("double")
-    binned = (
-        scored_test.where(s.isNotNull())
-        .groupBy(F.least(F.floor(s * F.lit(bins)), F.lit(bins - 1)).cast("bigint").alias("_bin"))
-        .agg(F.count_if(F.col(target) == 1).alias("_pos"), F.count_if(F.col(target) == 0).alias("_neg"))
+    step = 32
+    rows = scored_test.where(F.col(score).isNotNull()).select(F.col(score).cast("double").alias("_s"), F.col(target).alias("_t"))
+    edges = rows.agg(F.percentile_approx("_s", [i / bins for i in range(bins)], 100 * bins)).first()[0] or []
+    edges = sorted({float("-inf"), *edges})
+    every = F.array(*map(F.lit, edges))
+    reached = F.size(F.filter(F.array(*map(F.lit, edges[::step])), lambda e: e <= F.col("_s"))) - 1
+    near = F.slice(every, F.col("_far") * step + 1, step)
+    place = F.col("_far") * step + F.size(F.filter(near, lambda e: e <= F.col("_s")))
+    binned = rows.withColumn("_far", reached).withColumn("_place", place)
+    above = (F.col("_s") > F.element_at(every, F.col("_place"))).cast("int")
+    counts = binned.groupBy((2 * F.col("_place") + above).alias("_bin")).agg(
+        F.count_if(F.col("_t") == 1).cast("double").alias("_pos"), F.count_if(F.col("_t") == 0).cast("double").alias("_neg")
     )
     w = Window.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    with_below = binned.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
-    return with_below.agg(
-        F.try_divide(
-            F.sum(F.col("_pos") * (F.col("_neg_below") + F.lit(0.5) * F.col("_neg"))).cast("double"),
-            (F.sum("_pos") * F.sum("_neg")).cast("double"),
-        ).alias("roc_auc_estimate")
-    )
+    with_below = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0.0)))
+    pairs = F.sum("_pos") * F.sum("_neg")
+    return with_below.agg(F.try_divide(F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))), pairs).alias("roc_auc_estimate"))
 
 
 def classification_report(counts: DataFrame) -> DataFrame:

@@ -11,10 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -35,10 +33,6 @@ from lendscope.functions import band
 FEATURES = "features"
 LABEL = "_label"
 WEIGHT = "_weight"
-MEAN = "_mean"
-# Normal-equation (IRLS) solves are limited to this many features; wider
-# models, such as a book whose free-text purposes form many categories, use L-BFGS.
-MAX_NORMAL_EQUATION_FEATURES = 4096
 
 
 def model_frame(segmented: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES, target=TARGET) -> DataFrame:
@@ -88,10 +82,10 @@ def fit_scaling(train: DataFrame, numeric=NUMERIC_FEATURES) -> ScalingFit:
 
 
 def class_weights(train: DataFrame, target: str = TARGET) -> tuple:
-    """Balanced weights n / (classes * n_class) and the per-class counts they come from."""
+    """Balanced weights n / (2 * n_class), also when one class is absent, and the per-class counts they come from."""
     counts = {r[0]: r[1] for r in train.groupBy(target).count().collect()}
     n = sum(counts.values())
-    return {c: n / (len(counts) * k) for c, k in counts.items()}, counts
+    return {c: n / (2 * k) for c, k in counts.items()}, counts
 
 
 def weight_column(weights: dict, target: str = TARGET):
@@ -115,78 +109,29 @@ def feature_stages(scaling: ScalingFit, categorical=CATEGORICAL_FEATURES) -> lis
     ]
 
 
-def fit_default_model(train: DataFrame, target: str = TARGET, max_iter: int = 1000, tol: float = 1e-8) -> PipelineModel:
+def fit_default_model(train: DataFrame, target: str = TARGET, max_iter: int = 1000, tol: float = 1e-7) -> PipelineModel:
     """Weighted logistic regression minimising sum(w * logloss) + |beta|^2 / 2, intercept unpenalised.
 
-    The scaling and one-hot stages are fitted first. With at most
-    ``MAX_NORMAL_EQUATION_FEATURES`` features the classifier is fitted by
-    iteratively reweighted least squares (MLlib's binomial
-    ``GeneralizedLinearRegression``): a handful of Newton steps, each one
-    distributed aggregate of the normal equations. Wider models use MLlib's
-    ``LogisticRegression`` (L-BFGS with distributed gradients). Both reach the
-    same penalised optimum.
+    The scaling and one-hot stages are fitted first, then MLlib's ``LogisticRegression`` (L-BFGS with
+    distributed gradients).
     """
     scaling = fit_scaling(train)
     weights, counts = class_weights(train, target)
-    n_train = sum(counts.values())
     prepared = train.withColumn(LABEL, F.col(target).cast("double")).withColumn(WEIGHT, weight_column(weights, target))
     features = Pipeline(stages=feature_stages(scaling)).fit(prepared)
-    width = len(scaling.stats) + sum(len(v) for v in features.stages[1].labelsArray)
-    if width <= MAX_NORMAL_EQUATION_FEATURES and len(counts) == 2:
-        rows = features.transform(prepared).select(FEATURES, LABEL, WEIGHT).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            classifier = _fit_irls(rows, float(n_train))
-        finally:
-            rows.unpersist()
-    else:
-        classifier = LogisticRegression(
-            featuresCol=FEATURES,
-            labelCol=LABEL,
-            weightCol=WEIGHT,
-            regParam=1.0 / n_train,
-            elasticNetParam=0.0,
-            standardization=False,
-            fitIntercept=True,
-            maxIter=max_iter,
-            tol=tol,
-            family="binomial",
-        ).fit(features.transform(prepared))
-    return PipelineModel(stages=list(features.stages) + [classifier])
-
-
-def _fit_irls(rows: DataFrame, weight_sum: float, max_rounds: int = 30, tol: float = 1e-9) -> GeneralizedLinearRegressionModel:
-    """Penalised IRLS whose penalty equals |beta|^2 / 2 at the solution.
-
-    MLlib's least-squares step scales the penalty by the sum of the working
-    weights, S = sum(w * p * (1 - p)), so ``regParam = 1 / S`` at the optimum.
-    S depends on the solution; a fixed point on ``regParam`` (each round one
-    fit plus one aggregate) settles it to ``tol`` in a few rounds. Newton steps
-    stop at a relative change of 1e-9, past which floating-point noise on a
-    large book keeps them from settling further.
-    """
-    reg = 1.0 / (0.25 * weight_sum)
-    fitted = None
-    for _ in range(max_rounds):
-        fitted = GeneralizedLinearRegression(
-            family="binomial",
-            link="logit",
-            featuresCol=FEATURES,
-            labelCol=LABEL,
-            weightCol=WEIGHT,
-            predictionCol=MEAN,
-            regParam=reg,
-            fitIntercept=True,
-            maxIter=100,
-            tol=1e-9,
-        ).fit(rows)
-        mu = F.col(MEAN)
-        s = fitted.transform(rows).agg(F.sum(F.col(WEIGHT) * mu * (F.lit(1.0) - mu))).first()[0]
-        if not s:
-            break
-        if abs(reg * s - 1.0) < tol:
-            break
-        reg = 1.0 / s
-    return fitted
+    classifier = LogisticRegression(
+        featuresCol=FEATURES,
+        labelCol=LABEL,
+        weightCol=WEIGHT,
+        regParam=1.0 / sum(counts.values()),
+        elasticNetParam=0.0,
+        standardization=False,
+        fitIntercept=True,
+        maxIter=max_iter,
+        tol=tol,
+        family="binomial",
+    ).fit(features.transform(prepared).select(FEATURES, LABEL, WEIGHT))
+    return PipelineModel(stages=[*features.stages, classifier])
 
 
 def scaling_of(model: PipelineModel) -> ScalingFit:
@@ -235,10 +180,7 @@ def probability_of_default(model: PipelineModel, df: DataFrame, numeric=NUMERIC_
         cond = F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
         complete = cond if complete is None else complete & cond
     scored = model.transform(df)
-    if isinstance(model.stages[-1], GeneralizedLinearRegressionModel):
-        p = F.col(model.stages[-1].getPredictionCol())
-    else:
-        p = vector_to_array(F.col("probability"))[1]
+    p = vector_to_array(F.col("probability"))[1]
     return scored.withColumn("predicted_default_probability", F.when(complete, p)).select(
         *df.columns, "predicted_default_probability"
     )

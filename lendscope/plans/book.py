@@ -15,7 +15,15 @@ from lendscope.plans.cleaning import CleaningPlan
 from lendscope.plans.modeling import ModelPlan
 from lendscope.plans.reuse import checkpointed
 from lendscope.plans.segmentation import segment_loans
-from lendscope.sources.tables import LOAN_CSV_LINES, LOAN_FILES, LOAN_OUTCOMES, read_loan_book, read_table
+from lendscope.sources.tables import (
+    LOAN_BOOK,
+    LOAN_CSV_LINES,
+    LOAN_FILES,
+    LOAN_OUTCOMES,
+    read_loan_book,
+    read_table,
+    table_path,
+)
 
 _PLANS: dict = {}
 
@@ -73,8 +81,22 @@ class BookPlan:
         return new_output_dir(self.spark, "runs")
 
 
+def table_files(spark: SparkSession, tables_dir: str) -> tuple:
+    """Path, size and modification time of all files of the loan tables: they change when a table does."""
+    found = []
+    for name in (LOAN_BOOK, LOAN_OUTCOMES, LOAN_FILES, LOAN_CSV_LINES):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path):
+            listed = files.listFiles(path, True)
+            while listed.hasNext():
+                file = listed.next()
+                found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def book_plan(spark: SparkSession, tables_dir: str) -> BookPlan:
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, table_files(spark, tables_dir))
     plan = _PLANS.get(key)
     if plan is None or plan.spark is not spark:
         plan = BookPlan(spark, tables_dir)

@@ -17,10 +17,7 @@ from lendscope.columns import AGE_RANGE, BOOK_COLUMNS, CLEANED_COLUMNS, LOAN_ID
 from lendscope.operators import cleaning
 from lendscope.operators.banding import add_loan_bands
 from lendscope.operators.versions import latest_loan_versions
-from lendscope.plans.reuse import identity
-
-
-MAX_COLLECTED_GROUPS = 100_000
+from lendscope.plans.reuse import checkpointed, identity
 
 
 @dataclass
@@ -117,12 +114,8 @@ class CleaningPlan:
         return self.keep_cleaned(cleaning.risk_indicator_flags(banded).select(*CLEANED_COLUMNS))
 
     def fit(self) -> CleaningFit:
-        """The statistics this run used; the per-grade medians are collected when few, as they are."""
-        medians = self.imputation.group_medians
-        rows = medians.limit(MAX_COLLECTED_GROUPS + 1).collect()
-        if len(rows) <= MAX_COLLECTED_GROUPS:
-            medians = medians.sparkSession.createDataFrame(rows, medians.schema)
-        return CleaningFit(medians, dict(self.imputation.overall_medians), dict(self.capping.caps))
+        """The statistics this run used; the per-grade medians are written as a table."""
+        return CleaningFit(checkpointed(self.imputation.group_medians), dict(self.imputation.overall_medians), dict(self.capping.caps))
 
     @cached_property
     def rejected(self) -> DataFrame:

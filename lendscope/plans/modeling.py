@@ -84,12 +84,11 @@ class ModelPlan:
         counts = self.train.groupBy(TARGET).agg(F.count(F.lit(1)).alias("class_rows"))
         return (
             counts.withColumn("train_rows", F.sum("class_rows").over(whole))
-            .withColumn("_k", F.count(F.lit(1)).over(whole))
             .select(
                 TARGET,
                 F.col("train_rows").cast("bigint").alias("train_rows"),
                 "class_rows",
-                (F.col("train_rows") / (F.col("_k") * F.col("class_rows"))).alias("weight"),
+                (F.col("train_rows") / (F.lit(2) * F.col("class_rows"))).alias("weight"),
             )
             .orderBy(TARGET)
         )

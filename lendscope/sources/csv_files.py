@@ -42,35 +42,22 @@ def header_names(spark: SparkSession, path: str) -> list:
 
 
 def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed loan CSV files as typed raw loans.
+    """Read headed loan CSV files, or folders of them, as typed raw loans.
 
-    Spark's CSV reader handles quoting, a leading byte-order mark and CRLF line
-    ends; every field is read as text, header names are normalised (outer
-    white space stripped, lower-cased, spaces to underscores), missing-value
-    spellings become null and numbers parse as plain decimals, exactly as for
-    delivered CSV lines.
+    Every file's columns are found by its own header, so files may order them differently. Lines are
+    split and typed as delivered CSV lines are; unreadable ones are left out, and
+    ``tokenized_lines(loan_csv_lines(spark, path))`` gives the reason.
     """
-    from lendscope.columns import FIELD_TYPES, LOAN_FIELDS
-    from lendscope.functions.numbers import DECIMAL_PATTERN, whole_number
-    from lendscope.functions.text import strip_unicode
-    from lendscope.sources.csv_lines import missing_to_null
-
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    names = [" ".join(c.strip().lower().split(" ")).replace(" ", "_") for c in raw.columns]
-    renamed = raw.toDF(*names)
-    present = renamed.select(*[missing_to_null(F.col(c)).alias(c) for c in LOAN_FIELDS if c in names])
-    numeric = [c for c in LOAN_FIELDS if c in names and FIELD_TYPES[c] != "string"]
-    stripped = present.withColumns({c: strip_unicode(F.col(c)) for c in numeric})
-    parsed = stripped.withColumns(
-        {c: F.when(F.col(c).rlike(DECIMAL_PATTERN), F.col(c).try_cast("double")) for c in numeric}
-    )
-    return parsed.withColumns({c: whole_number(F.col(c)) for c in numeric if FIELD_TYPES[c] == "bigint"})
+    from lendscope.columns import LOAN_FIELDS
+    from lendscope.sources.csv_lines import raw_loan_fields, tokenized_lines, typed_loan_rows
+
+    return typed_loan_rows(raw_loan_fields(tokenized_lines(loan_csv_lines(spark, path)))).select(*LOAN_FIELDS)
+
+
+def loan_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files: file_id (the file's path), line_no (1 for its header, ascending) and line."""
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_id"), place.alias("place"), F.col("value").alias("line"))
+    first = lines.groupBy("file_id").agg(F.min("place").alias("first"))
+    number = F.when(F.col("place") == F.col("first"), F.lit(1)).otherwise(F.col("place.row") + 2).cast("bigint")
+    return lines.join(first, "file_id").select("file_id", number.alias("line_no"), "line")

@@ -125,3 +125,50 @@ def test_read_loan_csv_file(spark, scratch_dir):
     assert rows[0]["person_income"] is None and rows[0]["person_emp_length"] is None
     assert rows[0]["loan_int_rate"] is None and rows[0]["cb_person_cred_hist_length"] is None
     assert rows[0]["person_home_ownership"] == "own"
+
+
+def test_files_of_a_folder_keep_their_own_column_order(spark, scratch_dir):
+    import os
+
+    from lendscope.columns import LOAN_FIELDS
+    from lendscope.sources.csv_files import read_loan_csv
+
+    folder = f"{scratch_dir}/deliveries"
+    os.makedirs(folder)
+    values = dict.fromkeys(LOAN_FIELDS, "1") | {"person_age": "25", "person_income": "10000", "person_home_ownership": "RENT"}
+    for number, names in enumerate((LOAN_FIELDS, LOAN_FIELDS[::-1])):
+        with open(f"{folder}/{number}.csv", "w", encoding="utf-8") as file:
+            file.write(",".join(names) + "\n" + ",".join(values[n] for n in names) + "\n")
+    rows = read_loan_csv(spark, folder).collect()
+    assert len(rows) == 2 and rows[0] == rows[1]
+    assert (rows[0]["person_age"], rows[0]["person_income"], rows[0]["person_home_ownership"]) == (25, 10000, "RENT")
+
+
+def test_plans_follow_replaced_tables(spark, scratch_dir, small_dir):
+    from lendscope.plans import queries
+
+    folder, book = f"{scratch_dir}/replaced", spark.read.parquet(f"{small_dir}/loan_book.parquet")
+    counts = []
+    for rows in (book.limit(40), book.limit(900)):
+        rows.write.mode("overwrite").parquet(f"{folder}/loan_book.parquet")
+        counts.append(queries.latest_loan_versions(spark, folder).count())
+    assert counts[0] <= 40 < counts[1]
+
+
+def test_late_records_reach_the_bronze_table_once(spark, scratch_dir):
+    from datetime import datetime
+
+    from lendscope.columns import BOOK_COLUMNS
+    from lendscope.streaming import jobs
+
+    root = f"{scratch_dir}/late-records"
+    record = lambda loan, received: (loan, "OR-1", received, received) + (None,) * 12
+    deliveries = [
+        [record(1, datetime(2025, 6, 1)), record(1, datetime(2025, 6, 1)), record(2, None)],
+        [record(3, datetime(2024, 1, 5)), record(1, datetime(2025, 6, 1)), record(2, None)],
+    ]
+    for rows in deliveries:
+        spark.createDataFrame(rows, jobs.BOOK_SCHEMA).write.mode("append").parquet(f"{root}/landing")
+        jobs.start_bronze_ingest(jobs.loan_record_stream(spark, f"{root}/landing"), f"{root}/bronze", f"{root}/progress").awaitTermination()
+    found = spark.read.parquet(f"{root}/bronze").select(*BOOK_COLUMNS)
+    assert sorted(r["loan_id"] for r in found.collect()) == [1, 2, 3]

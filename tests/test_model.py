@@ -33,9 +33,7 @@ def newton_optimum(Z, y, w):
     return theta
 
 
-@pytest.mark.parametrize("width_limit", [model_ops.MAX_NORMAL_EQUATION_FEATURES, 0], ids=["irls", "lbfgs"])
-def test_fit_reaches_the_penalised_optimum(spark, small_dir, monkeypatch, width_limit):
-    monkeypatch.setattr(model_ops, "MAX_NORMAL_EQUATION_FEATURES", width_limit)
+def test_fit_reaches_the_penalised_optimum(spark, small_dir):
     plan = book_plan(spark, small_dir)
     train = plan.modeling.train
     fitted = model_ops.fit_default_model(train)
@@ -99,3 +97,7 @@ def test_scores_follow_their_probability(spark, small_dir):
     assert high.where(F.col("model_priority") != "Priority Review").count() == 0
     missing = scored.where(F.col("person_emp_length").isNull() | F.col("loan_int_rate").isNull())
     assert missing.where(p.isNotNull()).count() == 0
+
+
+def test_one_class_alone_has_half_weight(spark):
+    assert model_ops.class_weights(spark.createDataFrame([(1,)] * 5, "default_flag bigint"))[0] == {1: 0.5}

@@ -101,3 +101,15 @@ def test_classification_metrics_and_report(spark):
     assert report["macro avg"]["recall"] == pytest.approx((report["0"]["recall"] + report["1"]["recall"]) / 2)
     zero = evaluation.metrics_from_counts(_counts(spark, 5, 0, 0, 0)).first()
     assert zero["precision"] == 0.0 and zero["recall"] == 0.0 and zero["f1_score"] == 0.0
+
+
+@pytest.mark.parametrize("center", [1e-9, 0.7, 1 - 1e-9])
+def test_approximate_auc_of_packed_scores(spark, center):
+    import random
+
+    draw = random.Random(8)
+    pairs = [(center + draw.gauss(label * 0.8, 1) * 1e-12, label) for label in (draw.random() < 0.2 for _ in range(3_000))]
+    pairs = [(min(max(score, 0.0), 1.0), int(label)) for score, label in pairs] + [(center, 1), (center, 0)] * 200
+    scored = _scored(spark, pairs)
+    estimate = evaluation.approx_roc_auc(scored).first()[0]
+    assert estimate == pytest.approx(evaluation.exact_roc_auc(scored), abs=0.005)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.tables import map_arrow
-from lendscope.llm.tokens import TextEncoder, vocabulary_size
+from lendscope.llm.tokens import text_encoder, vocabulary_size
 from lendscope.plans.reuse import checkpointed
 
 #: Sources beyond the largest ones share one queue.
@@ -91,7 +91,7 @@ class _Encode:
         self.tokenizer, self.end_id = tokenizer, end_id
 
     def __call__(self):
-        encoder, kind, seen = TextEncoder(self.tokenizer), _id_type(self.tokenizer), {}
+        encoder, kind, seen = text_encoder(self.tokenizer), _id_type(self.tokenizer), {}
         part, end = TaskContext.get().partitionId(), np.array([self.end_id], np.uint32)
 
         def work(batch):

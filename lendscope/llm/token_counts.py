@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.tables import map_arrow
-from lendscope.llm.tokens import TextEncoder
+from lendscope.llm.tokens import text_encoder
 
 
 def count_tokens(
@@ -62,7 +62,7 @@ class _Count:
         self.tokenizer, self.id_col = tokenizer, id_col
 
     def __call__(self):
-        encoder = TextEncoder(self.tokenizer)
+        encoder = text_encoder(self.tokenizer)
 
         def work(batch: pa.RecordBatch):
             ids, sections, spans_out, counts = [], [], [], []

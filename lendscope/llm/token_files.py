@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.tables import map_arrow, slices
-from lendscope.llm.tokens import TextEncoder, vocabulary_size
+from lendscope.llm.tokens import text_encoder, vocabulary_size
 
 BLOCK_IDS = 4_096
 SEGMENT_IDS = 262_144
@@ -81,7 +81,7 @@ class _Segments:
         self.tokenizer, self.end_id = tokenizer, end_id
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, width = TextEncoder(self.tokenizer), max(1, (vocabulary_size(self.tokenizer) - 1).bit_length())
+        encoder, width = text_encoder(self.tokenizer), max(1, (vocabulary_size(self.tokenizer) - 1).bit_length())
         part, before, end = TaskContext.get().partitionId(), 0, np.array([self.end_id], np.uint32)
         docs: list[int | None] = []
         texts: list[np.ndarray] = []

@@ -11,6 +11,7 @@ import json
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -34,6 +35,12 @@ def vocabulary_size(path: str) -> int:
     return Tokenizer.from_file(path).get_vocab_size()
 
 
+@lru_cache(maxsize=2)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a tokenizer file, kept with its known words for later tasks of the same worker."""
+    return TextEncoder(path)
+
+
 def printable_bytes() -> dict[int, str]:
     """The printable character by which byte-level vocabularies spell each byte."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lendscope.llm.tables import map_arrow
 
 #: Labelled documents, drawn by a hash of their id, to which the classifier is fitted.
-TRAINING_DOCUMENTS = 12_000
+TRAINING_DOCUMENTS = 5_000
 COMMON_WORDS = 3_000
 #: Standard deviations by which a word's count in toxic text must exceed its share to be typical of it.
 TYPICAL = 5.0
@@ -30,6 +30,7 @@ LEVELS = (2, 3, 4)
 ONE_REFERENCE = 16
 KNOWN = 1 << 20
 REMEMBERED = 500_000
+_CODES = np.random.default_rng(7).integers(0, 256, (256, SPREAD), dtype=np.uint8)
 _WORDS = re.compile(r"[^\W\d_]+").findall
 
 
@@ -90,7 +91,7 @@ class ToxicityModel:
         self.compressors = [
             zstandard.ZstdCompressor(level=9, dict_data=d, write_content_size=False, write_checksum=False, write_dict_id=False) for d in kinds
         ]
-        self.known = _Distances(self)
+        self.known = _distances(self)
 
     @staticmethod
     def terms(text: str) -> set[str]:
@@ -100,8 +101,7 @@ class ToxicityModel:
 
     @staticmethod
     def spread(text: str) -> bytes:
-        codes = np.random.default_rng(7).integers(0, 256, (256, SPREAD), dtype=np.uint8)
-        return codes[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)].tobytes()
+        return _CODES[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)].tobytes()
 
     def distance(self, word: str) -> int:
         """What the toxic dictionary saves on a word; KNOWN more if it holds the word whole."""
@@ -136,6 +136,17 @@ class _Distances(dict):
         return value
 
 
+_LATEST: dict[tuple[bytes, bytes], _Distances] = {}
+
+
+def _distances(model: ToxicityModel) -> _Distances:
+    """The distances that a worker knows for a model's dictionaries, kept from task to task."""
+    if model.dictionaries not in _LATEST:
+        _LATEST.clear()
+        _LATEST[model.dictionaries] = _Distances(model)
+    return _LATEST[model.dictionaries]
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
     """Intercept and weights of a logistic regression, by Newton's method."""
     inputs = np.hstack([np.ones((len(features), 1)), features])

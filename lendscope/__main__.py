@@ -20,11 +20,18 @@ def main(argv: list | None = None) -> None:
     parser.add_argument("--merge-outcomes", action="store_true", help="apply the latest servicing outcomes first")
     parser.add_argument("--stop-after", choices=STAGES, default=None)
     parser.add_argument("--ingest", action="store_true", help="also parse delivered CSV lines (loan_csv_lines, loan_files)")
+    parser.add_argument("--from-csv", action="store_true", help="run on the delivered CSV lines instead of loan_book")
     parser.add_argument("--master", default=None, help="Spark master, for local runs such as local[8]")
     args = parser.parse_args(argv)
     spark = build_session("lendscope-run", master=args.master)
     run = run_workflow(
-        spark, args.tables, args.out, merge_outcomes=args.merge_outcomes, stop_after=args.stop_after, ingest=args.ingest
+        spark,
+        args.tables,
+        args.out,
+        merge_outcomes=args.merge_outcomes,
+        stop_after=args.stop_after,
+        ingest=args.ingest,
+        from_csv=args.from_csv,
     )
     for stage in STAGES:
         print(stage, "committed" if run.is_done(stage) else "pending")

@@ -7,6 +7,7 @@ filter, caps after the age filter.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -63,16 +64,19 @@ class Imputation:
     overall_medians: dict
 
 
-def impute_grade_medians(df: DataFrame, cols: tuple = IMPUTED_FIELDS, by: str = "loan_grade") -> Imputation:
+def impute_grade_medians(
+    df: DataFrame, cols: tuple = IMPUTED_FIELDS, by: str = "loan_grade", keep: Callable[[DataFrame], DataFrame] = lambda medians: medians
+) -> Imputation:
     """Fill nulls with the grade's median, then what is left with the column's median after that fill.
 
-    The per-grade medians are a small aggregate joined back on the grade;
-    adaptive execution broadcasts it when its measured size allows. The
-    overall medians are two numbers, collected once and inlined.
+    The per-grade medians are a small aggregate joined back on the grade. When
+    ``keep`` writes them as a table, Spark knows their size before the join and
+    broadcasts them without first shuffling the loans by grade. The overall
+    medians are two numbers, collected once and inlined.
     """
     keyed = df.withColumn(GRADE_KEY, grade_group(by))
-    medians = keyed.groupBy(F.col(GRADE_KEY).alias("_median_key")).agg(
-        *[F.median(c).alias(f"_median_{c}") for c in cols]
+    medians = keep(
+        keyed.groupBy(F.col(GRADE_KEY).alias("_median_key")).agg(*[F.median(c).alias(f"_median_{c}") for c in cols])
     )
     joined = keyed.join(medians, keyed[GRADE_KEY].eqNullSafe(medians["_median_key"]), "left")
     group_filled = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_median_{c}")) for c in cols}).select(
@@ -110,9 +114,14 @@ class Capping:
     caps: dict
 
 
-def cap_income_and_amount(df: DataFrame, fields: tuple = CAPPED_FIELDS, q: float = CAP_QUANTILE) -> Capping:
-    """Add ``<col>_capped``: the value, or the exact q-quantile when above it. Originals stay."""
-    caps = scalar_row(df.agg(*[exact_quantile(src, q).alias(cap) for src, _, cap in fields]))
+def cap_income_and_amount(
+    df: DataFrame, fields: tuple = CAPPED_FIELDS, q: float = CAP_QUANTILE, measured: DataFrame | None = None
+) -> Capping:
+    """Add ``<col>_capped``: the value, or the exact q-quantile when above it. Originals stay.
+
+    ``measured``, when given, holds the same loans by a cheaper plan and is read for the quantiles.
+    """
+    caps = scalar_row((measured if measured is not None else df).agg(*[exact_quantile(src, q).alias(cap) for src, _, cap in fields]))
     capped = df.withColumns(
         {
             out: F.when(F.col(src) > F.lit(caps.get(cap)), F.lit(caps.get(cap)).cast("double")).otherwise(

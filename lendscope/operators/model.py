@@ -35,8 +35,10 @@ LABEL = "_label"
 WEIGHT = "_weight"
 
 
-def model_frame(segmented: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES, target=TARGET) -> DataFrame:
-    """Model features and target; numerics as double; loans missing any of them dropped."""
+def model_frame(
+    segmented: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES, target=TARGET, carried: tuple = ()
+) -> DataFrame:
+    """Model features and target; numerics as double; loans missing any of them dropped. ``carried`` columns come along."""
     numeric = [c for c in numeric if c in segmented.columns]
     categorical = [c for c in categorical if c in segmented.columns]
     return segmented.select(
@@ -44,6 +46,7 @@ def model_frame(segmented: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATE
         *[F.col(c).cast("double").alias(c) for c in numeric],
         *categorical,
         F.col(target).cast("bigint").alias(target),
+        *carried,
     ).dropna(subset=[*numeric, *categorical, target])
 
 

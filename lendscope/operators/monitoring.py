@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.columns import LOAN_ID
 
 
-def utc_month(ts_col: str):
+def utc_month(ts_col: str | Column) -> Column:
     """First day of the UTC calendar month of a timestamp, independent of the session time zone."""
-    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts_col)) / F.lit(86_400_000_000)).cast("int"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts_col) if isinstance(ts_col, str) else ts_col) / F.lit(86_400_000_000)).cast("int"))
     return F.trunc(day, "month")
 
 

@@ -46,27 +46,24 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def merge_loan_outcomes(current: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Status per current loan: its latest outcome if any, else the book's own status."""
-    latest = latest_outcomes(outcomes)
-    joined = current.select(LOAN_ID, "loan_status").join(latest, LOAN_ID, "left")
+MERGED_STATUS_COLUMNS = (LOAN_ID, "loan_status", "status_source", "status_observed_at")
+
+
+def apply_outcomes(current: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The current book with each loan's latest observed status, if any, and where and when it was observed."""
+    joined = current.join(latest_outcomes(outcomes), LOAN_ID, "left")
     has_outcome = F.col("outcome_observed_at").isNotNull()
+    status = F.when(has_outcome, F.col("outcome_status")).otherwise(F.col("loan_status"))
     return joined.select(
-        LOAN_ID,
-        F.when(has_outcome, F.col("outcome_status")).otherwise(F.col("loan_status")).alias("loan_status"),
+        *[status.alias(c) if c == "loan_status" else F.col(c) for c in current.columns],
         F.when(has_outcome, F.lit("outcome")).otherwise(F.lit("book")).alias("status_source"),
         F.col("outcome_observed_at").alias("status_observed_at"),
     )
 
 
-def apply_outcomes(current: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The current book with ``loan_status`` replaced by the merged status (same columns)."""
-    merged = merge_loan_outcomes(current, outcomes).select(LOAN_ID, F.col("loan_status").alias("_merged_status"))
-    return (
-        current.join(merged, LOAN_ID, "left")
-        .withColumn("loan_status", F.col("_merged_status"))
-        .select(*current.columns)
-    )
+def merge_loan_outcomes(current: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Status per current loan: its latest outcome if any, else the book's own status."""
+    return apply_outcomes(current.select(LOAN_ID, "loan_status"), outcomes).select(*MERGED_STATUS_COLUMNS)
 
 
 def orphan_outcomes(book: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.plans.cleaning import CleaningPlan
 from lendscope.plans.modeling import ModelPlan
-from lendscope.plans.reuse import checkpointed
+from lendscope.plans.outputs import new_output_dir
+from lendscope.plans.reuse import ScratchTables
+from lendscope.plans.run import RunFolder, run_workflow
 from lendscope.plans.segmentation import segment_loans
 from lendscope.sources.tables import (
     LOAN_BOOK,
@@ -32,6 +34,7 @@ class BookPlan:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.scratch = ScratchTables(spark)
 
     @cached_property
     def book(self) -> DataFrame:
@@ -51,7 +54,7 @@ class BookPlan:
 
     @cached_property
     def cleaning(self) -> CleaningPlan:
-        return CleaningPlan(self.book, reuse=checkpointed)
+        return CleaningPlan(self.book, reuse=self.scratch.keep)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -67,7 +70,7 @@ class BookPlan:
 
     @cached_property
     def modeling(self) -> ModelPlan:
-        return ModelPlan(self.segmented, reuse=checkpointed)
+        return ModelPlan(self.segmented, reuse=self.scratch.keep)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -76,10 +79,18 @@ class BookPlan:
     @cached_property
     def run_dir(self) -> str:
         """The output folder of this plan's end-to-end run; a second call resumes it."""
-        from lendscope.plans.outputs import new_output_dir
+        return new_output_dir(self.spark, "runs")
 
+    @cached_property
+    def merged_run_dir(self) -> str:
+        """As ``run_dir``, for the run that applies servicing outcomes."""
         return new_output_dir(self.spark, "runs")
 
+    def stage(self, last: str, **options) -> RunFolder:
+        """The run's folder with all tables up to stage ``last`` written."""
+        folder = self.merged_run_dir if options.get("merge_outcomes") else self.run_dir
+        return run_workflow(self.spark, self.tables_dir, folder, stop_after=last, **options)
+
 
 def table_files(spark: SparkSession, tables_dir: str) -> tuple:
     """Path, size and modification time of all files of the loan tables: they change when a table does."""
@@ -105,4 +116,7 @@ def book_plan(spark: SparkSession, tables_dir: str) -> BookPlan:
 
 
 def clear_plans() -> None:
+    """Forget all plans and remove their intermediate tables; frames built from them can't be read any more."""
+    for plan in _PLANS.values():
+        plan.scratch.remove()
     _PLANS.clear()

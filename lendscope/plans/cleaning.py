@@ -17,7 +17,7 @@ from lendscope.columns import AGE_RANGE, BOOK_COLUMNS, CLEANED_COLUMNS, LOAN_ID
 from lendscope.operators import cleaning
 from lendscope.operators.banding import add_loan_bands
 from lendscope.operators.versions import latest_loan_versions
-from lendscope.plans.reuse import checkpointed, identity
+from lendscope.plans.reuse import identity
 
 
 @dataclass
@@ -33,6 +33,19 @@ class CleaningFit:
     overall_medians: dict
     caps: dict
 
+    def limits(self) -> DataFrame:
+        """The scalars as one row, to be stored beside ``group_medians``."""
+        values = {**self.overall_medians, **self.caps}
+        schema = ", ".join(f"{name} double" for name in values)
+        return self.group_medians.sparkSession.createDataFrame([tuple(None if v is None else float(v) for v in values.values())], schema)
+
+    @classmethod
+    def stored(cls, group_medians: DataFrame, limits: DataFrame) -> CleaningFit:
+        """The statistics of an earlier run, from the two tables it stored."""
+        values = limits.first().asDict()
+        medians = {name: values.pop(name) for name in cleaning.IMPUTED_FIELDS}
+        return cls(group_medians, medians, values)
+
     def apply(self, loans: DataFrame) -> DataFrame:
         """Loans with the book's sixteen columns in; cleaned and banded loans out."""
         normalized = cleaning.normalize_categories(loans)
@@ -94,7 +107,7 @@ class CleaningPlan:
 
     @cached_property
     def imputation(self) -> cleaning.Imputation:
-        return cleaning.impute_grade_medians(self.normalized)
+        return cleaning.impute_grade_medians(self.normalized, keep=self.reuse)
 
     @cached_property
     def filled(self) -> DataFrame:
@@ -106,7 +119,7 @@ class CleaningPlan:
 
     @cached_property
     def capping(self) -> cleaning.Capping:
-        return cleaning.cap_income_and_amount(self.aged)
+        return cleaning.cap_income_and_amount(self.aged, measured=cleaning.filter_age_range(self.normalized))
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -114,8 +127,8 @@ class CleaningPlan:
         return self.keep_cleaned(cleaning.risk_indicator_flags(banded).select(*CLEANED_COLUMNS))
 
     def fit(self) -> CleaningFit:
-        """The statistics this run used; the per-grade medians are written as a table."""
-        return CleaningFit(checkpointed(self.imputation.group_medians), dict(self.imputation.overall_medians), dict(self.capping.caps))
+        """The statistics this run used."""
+        return CleaningFit(self.imputation.group_medians, dict(self.imputation.overall_medians), dict(self.capping.caps))
 
     @cached_property
     def rejected(self) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.columns import LOAN_ID, TARGET
+from lendscope.columns import APPLICATION_TS, LOAN_ID, TARGET
 from lendscope.operators import evaluation, model
+from lendscope.operators.monitoring import utc_month
 from lendscope.operators.split import stratified_split
 from lendscope.plans.reuse import identity
 
@@ -101,3 +102,32 @@ class ModelPlan:
 
     def score_portfolio(self) -> DataFrame:
         return model.score_loans(self.model, self.segmented)
+
+
+BACKTEST_SCHEMA = (
+    "test_year bigint, train_rows bigint, test_rows bigint, train_default_rate double, test_default_rate double, "
+    "average_predicted_probability double, accuracy double, precision double, recall double, f1_score double, roc_auc double"
+)
+
+
+def walk_forward(segmented: DataFrame, reuse: Callable[[DataFrame], DataFrame] = identity) -> DataFrame:
+    """Per application year, how a model fitted on all earlier years does on that year's loans.
+
+    Years whose earlier loans are all of one class have no row. One fit per year runs on the cluster; only
+    the yearly counts and metrics reach the Spark driver.
+    """
+    year = F.year(utc_month(APPLICATION_TS)).cast("bigint")
+    frame = model.model_frame(segmented, carried=(APPLICATION_TS,))
+    loans = reuse(frame.withColumn("_year", year).drop(APPLICATION_TS))
+    counts = loans.groupBy("_year").agg(F.count(F.lit(1)), F.sum(TARGET)).where(F.col("_year").isNotNull()).orderBy("_year").collect()
+    rows, seen, defaults = [], 0, 0
+    for test_year, size, bad in counts:
+        if 0 < defaults < seen:
+            fitted = model.fit_default_model(loans.where(F.col("_year") < test_year).drop("_year"))
+            test = model.probability_of_default(fitted, loans.where(F.col("_year") == test_year))
+            scored = reuse(test.withColumn("predicted_default_flag", model.predicted_flag()))
+            average = scored.agg(F.avg("predicted_default_probability")).first()[0]
+            metrics = evaluation.classification_metrics(scored).first()
+            rows.append((test_year, seen, size, defaults / seen, bad / size, average, *metrics, evaluation.exact_roc_auc(scored)))
+        seen, defaults = seen + size, defaults + bad
+    return segmented.sparkSession.createDataFrame(rows, BACKTEST_SCHEMA)

@@ -1,9 +1,4 @@
-"""Where jobs write their tables when the caller names no folder.
-
-Outputs go under the shared checkpoint folder the cluster names in
-``spark.checkpoint.dir`` or, failing that, under the session's warehouse
-folder; never a machine-local temporary folder.
-"""
+"""Where jobs write their tables when the caller names no folder: under the folder all executors share."""
 
 from __future__ import annotations
 
@@ -11,13 +6,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from lendscope.plans.reuse import shared_root
+
 
 def output_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/") + "/lendscope-outputs"
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    return warehouse.rstrip("/") + "/lendscope-outputs"
+    return shared_root(spark) + "/lendscope-outputs"
 
 
 def new_output_dir(spark: SparkSession, kind: str) -> str:

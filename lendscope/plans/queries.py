@@ -10,27 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.columns import BOOK_COLUMNS, CATEGORY_FIELDS, LOAN_FIELDS, LOAN_ID, SEGMENT_ADDED
-from lendscope.operators import cleaning, evaluation, profiling, review, summaries
+from lendscope.columns import APPLICATION_TS, BOOK_COLUMNS, CATEGORY_FIELDS, LOAN_FIELDS, LOAN_ID, RECEIVED_AT, SEGMENT_ADDED
+from lendscope.operators import cleaning, evaluation, history, profiling, review, summaries
 from lendscope.operators import model as model_ops
-from lendscope.operators.versions import merge_loan_outcomes as merge_outcomes_op
+from lendscope.operators.versions import MERGED_STATUS_COLUMNS
+from lendscope.operators.versions import latest_loan_versions as latest_loan_versions_op
 from lendscope.operators.versions import orphan_outcomes as orphan_outcomes_op
 from lendscope.plans import segmentation
 from lendscope.plans.book import book_plan
+from lendscope.plans.modeling import ModelPlan, walk_forward
 
 
 # ---------------------------------------------------------------- current loans
 
 
 def latest_loan_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current record per loan: its newest delivery."""
-    return book_plan(spark, tables_dir).current
+    """Write the current book, one record per loan: its newest delivery."""
+    return book_plan(spark, tables_dir).stage("current").read("current", "current_loans")
 
 
 def merge_loan_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each current loan's status from its latest servicing outcome, else from the book."""
-    plan = book_plan(spark, tables_dir)
-    return merge_outcomes_op(plan.current, plan.outcomes)
+    """Write the book with each loan's latest servicing outcome, and the outcomes of unknown loans apart."""
+    run = book_plan(spark, tables_dir).stage("current", merge_outcomes=True)
+    return run.read("current", "current_loans").select(*MERGED_STATUS_COLUMNS)
 
 
 def orphan_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,8 +45,8 @@ def orphan_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_raw_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned and banded loans."""
-    return book_plan(spark, tables_dir).cleaned
+    """Write the cleaned and banded loans with their summaries, checks and quarantine."""
+    return book_plan(spark, tables_dir).stage("clean").read("clean", "cleaned_loans")
 
 
 def dedupe_loan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +111,8 @@ def risk_indicator_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return book_plan(spark, tables_dir).cleaning.rejected
+    """Write the current loans that cleaning removes, each with its reason."""
+    return book_plan(spark, tables_dir).stage("clean").read("clean", "quarantined_loans")
 
 
 # ---------------------------------------------------------------- data checks
@@ -175,8 +178,8 @@ SEGMENT_RESULT_COLUMNS = (LOAN_ID, "income_band", "age_band", "loan_amount_band"
 
 
 def segment_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each loan's re-labelled bands and scorecard columns (the stage writes all segmented columns)."""
-    return book_plan(spark, tables_dir).segmented.select(*SEGMENT_RESULT_COLUMNS)
+    """Write the segmented loans, two summaries and the review list; return the re-labelled bands and scorecard columns."""
+    return book_plan(spark, tables_dir).stage("segment").read("segment", "segmented_loans").select(*SEGMENT_RESULT_COLUMNS)
 
 
 def _score_job(name: str):
@@ -222,7 +225,9 @@ def watchlist_by_originator(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_risk_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segmentation.high_risk_borrowers(book_plan(spark, tables_dir).segmented).select(
+    """Write the review list of High and Very High loans, riskiest first."""
+    written = book_plan(spark, tables_dir).stage("segment").read("segment", "high_risk_borrowers")
+    return written.orderBy(*segmentation.riskiest_first()).select(
         LOAN_ID, "credit_risk_score", "credit_risk_level", "loan_amnt", "loan_int_rate", "model_priority"
     )
 
@@ -259,11 +264,17 @@ def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return book_plan(spark, tables_dir).modeling.parameters()
+    """Save the fitted model with its scaling and encoding; return its parameters as read back."""
+    from lendscope.plans.run import load_model
+
+    plan = book_plan(spark, tables_dir)
+    return ModelPlan(plan.segmented, fitted=load_model(plan.stage("model"))).parameters()
 
 
 def feature_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return book_plan(spark, tables_dir).modeling.coefficients()
+    """Write the model's coefficients, strongest first."""
+    written = book_plan(spark, tables_dir).stage("model").read("model", "feature_coefficients")
+    return written.orderBy(F.desc("absolute_coefficient"), F.asc("feature"))
 
 
 def top_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,8 +282,8 @@ def top_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each loan's probability, predicted flag, probability band and model priority."""
-    return book_plan(spark, tables_dir).scored.select(
+    """Write all segmented loans with their scores; return probability, predicted flag, band and priority."""
+    return book_plan(spark, tables_dir).stage("model").read("model", "scored_loans").select(
         LOAN_ID, "predicted_default_probability", "predicted_default_flag", "model_risk_band", "model_priority"
     )
 
@@ -307,7 +318,8 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def performance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return book_plan(spark, tables_dir).modeling.performance
+    """Write the model's performance on held-out loans."""
+    return book_plan(spark, tables_dir).stage("model").read("model", "performance_summary")
 
 
 def performance_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,7 +365,9 @@ def loan_grade_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_probability_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return review.high_probability_loans(book_plan(spark, tables_dir).scored)
+    """Write the review list of loans likely to default, likeliest first."""
+    written = book_plan(spark, tables_dir).stage("report").read("report", "high_probability_loans")
+    return written.orderBy(*review.high_probability_order())
 
 
 def review_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,10 +403,8 @@ def normalize_header_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_loan_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed raw loan rows of every readable delivered line."""
-    from lendscope.sources import csv_lines
-
-    return csv_lines.typed_loan_rows(csv_lines.raw_loan_fields(_tokenized(spark, tables_dir)))
+    """Write the typed loan of every readable delivered line, and the unreadable lines with their reason."""
+    return book_plan(spark, tables_dir).stage("ingest").read("ingest", "typed_loan_rows")
 
 
 def coerce_numeric_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -476,20 +488,12 @@ def score_pending_applications(spark: SparkSession, tables_dir: str) -> DataFram
 
 def train_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the stages up to the model (fit, evaluate, save, score, write) and return its performance row."""
-    from lendscope.plans.run import run_workflow
-
-    plan = book_plan(spark, tables_dir)
-    run = run_workflow(spark, tables_dir, plan.run_dir, stop_after="model")
-    return run.read("model", "performance_summary")
+    return performance_summary(spark, tables_dir)
 
 
 def prepare_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the dashboard tables from the stored model-stage tables and return the overview row."""
-    from lendscope.plans.run import run_workflow
-
-    plan = book_plan(spark, tables_dir)
-    run = run_workflow(spark, tables_dir, plan.run_dir)
-    return run.read("report", "credit_dashboard_overview")
+    return book_plan(spark, tables_dir).stage("report").read("report", "dashboard_overview")
 
 
 def credit_risk_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -498,7 +502,44 @@ def credit_risk_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lendscope.plans.run import run_workflow
 
     run = run_workflow(spark, tables_dir, new_output_dir(spark, "runs"))
-    return run.read("report", "credit_dashboard_overview")
+    return run.read("report", "dashboard_overview")
+
+
+def credit_risk_run_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole workflow on the loans of the delivered CSV files; return the overview row."""
+    from lendscope.plans.outputs import new_output_dir
+    from lendscope.plans.run import run_workflow
+
+    run = run_workflow(spark, tables_dir, new_output_dir(spark, "runs"), from_csv=True)
+    return run.read("report", "dashboard_overview")
+
+
+def score_delivered_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the loans of delivered CSV files by the model and statistics that the book's run stored."""
+    from lendscope.plans.outputs import new_output_dir
+    from lendscope.plans.run import score_with_stored_model
+    from lendscope.sources.csv_lines import delivered_loans, line_of_loan
+
+    plan = book_plan(spark, tables_dir)
+    delivered = delivered_loans(plan.stage("ingest").read("ingest", "typed_loan_rows"))
+    path = new_output_dir(spark, "scored-deliveries")
+    score_with_stored_model(plan.stage("model"), delivered).select(*line_of_loan(), "*").write.parquet(path)
+    return spark.read.parquet(path).select(
+        "file_id",
+        "line_no",
+        "credit_risk_score",
+        "credit_risk_level",
+        "predicted_default_probability",
+        "predicted_default_flag",
+        "model_risk_band",
+        "model_priority",
+    )
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test the model on each application year after fitting it on all earlier ones."""
+    plan = book_plan(spark, tables_dir)
+    return walk_forward(plan.segmented, plan.scratch.keep)
 
 
 def overview_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -538,3 +579,24 @@ def score_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lendscope.operators import monitoring
 
     return monitoring.score_drift_by_month(book_plan(spark, tables_dir).scored)
+
+
+# ---------------------------------------------------------------- the book over time
+
+
+def outcome_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan's servicing statuses in order of observation, with defaults and cures marked."""
+    return history.outcome_status_history(book_plan(spark, tables_dir).outcomes)
+
+
+def vintage_default_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative default rate of every application month by the loans' age."""
+    plan = book_plan(spark, tables_dir)
+    versions = latest_loan_versions_op(plan.book.select(LOAN_ID, RECEIVED_AT, APPLICATION_TS))
+    return history.vintage_default_curves(versions, plan.outcomes)
+
+
+def default_rate_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default rate at each month's end, from the records that had arrived by then."""
+    plan = book_plan(spark, tables_dir)
+    return history.default_rate_as_known(plan.book, plan.outcomes)

@@ -675,3 +675,57 @@ SELECT originator_code, count(*) AS files, count(*) - count(DISTINCT file_name)
   CASE WHEN sum(data_lines) = 0 THEN NULL ELSE sum(quarantined_lines) / sum(data_lines) END AS quarantine_share
 FROM reconciled WHERE originator_code IS NOT NULL GROUP BY originator_code
 ORDER BY quarantine_share DESC NULLS LAST, originator_code"""
+
+OUTCOME_STATUS_HISTORY_SQL = """WITH observed AS (SELECT DISTINCT loan_id, observed_at, loan_status, days_past_due FROM loan_outcomes),
+numbered AS (
+  SELECT *, row_number() OVER w AS sequence_no, lag(loan_status) OVER w AS previous_status
+  FROM observed WINDOW w AS (PARTITION BY loan_id ORDER BY observed_at)
+)
+SELECT loan_id, sequence_no, observed_at AT TIME ZONE 'UTC' AS observed_at, loan_status, days_past_due, previous_status,
+  CASE WHEN sequence_no = 1 THEN 'first'
+       WHEN loan_status IS NOT DISTINCT FROM 1 AND previous_status IS DISTINCT FROM 1 THEN 'default'
+       WHEN previous_status IS NOT DISTINCT FROM 1 AND loan_status IS DISTINCT FROM 1 THEN 'cure'
+       ELSE 'unchanged' END AS transition
+FROM numbered"""
+
+VINTAGE_DEFAULT_CURVES_SQL = """WITH serviced AS (
+  SELECT b.loan_id, date_trunc('month', arg_max(b.application_ts, b.received_at) AT TIME ZONE 'UTC') AS application_month,
+    any_value(o.last_seen) AS last_seen, any_value(o.defaulted) AS defaulted
+  FROM loan_book b JOIN (
+    SELECT loan_id, date_trunc('month', max(observed_at) AT TIME ZONE 'UTC') AS last_seen,
+      date_trunc('month', min(observed_at) FILTER (WHERE loan_status = 1) AT TIME ZONE 'UTC') AS defaulted
+    FROM loan_outcomes GROUP BY loan_id) o ON b.loan_id = o.loan_id
+  GROUP BY b.loan_id
+), grid AS (
+  SELECT application_month, serviced_loans,
+    unnest(range(0, greatest(date_diff('month', application_month, (SELECT max(last_seen) FROM serviced)), 0) + 1)) AS age
+  FROM (SELECT application_month, count(*) AS serviced_loans FROM serviced GROUP BY 1)
+), counted AS (
+  SELECT g.application_month, g.age, g.serviced_loans,
+    count(*) FILTER (WHERE greatest(date_diff('month', s.application_month, s.defaulted), 0) = g.age AND s.defaulted IS NOT NULL) AS new_defaults,
+    count(*) FILTER (WHERE greatest(date_diff('month', s.application_month, s.defaulted), 0) <= g.age AND s.defaulted IS NOT NULL) AS cumulative
+  FROM grid g JOIN serviced s ON g.application_month = s.application_month GROUP BY ALL
+)
+SELECT CAST(application_month AS DATE) AS application_month, age AS months_on_book, serviced_loans, new_defaults,
+  cumulative AS cumulative_defaults, cumulative / serviced_loans AS cumulative_default_rate
+FROM counted ORDER BY 1, 2"""
+
+DEFAULT_RATE_AS_KNOWN_SQL = """WITH months AS (
+  SELECT unnest(generate_series(
+    (SELECT date_trunc('month', min(received_at) AT TIME ZONE 'UTC') FROM loan_book),
+    (SELECT date_trunc('month', max(r) AT TIME ZONE 'UTC') FROM (SELECT received_at AS r FROM loan_book UNION ALL SELECT received_at FROM loan_outcomes)),
+    INTERVAL 1 MONTH)) AS m
+), booked AS (
+  SELECT m, loan_id, max({'at': received_at, 'status': loan_status}).status AS status
+  FROM months JOIN loan_book ON received_at AT TIME ZONE 'UTC' < m + INTERVAL 1 MONTH GROUP BY ALL
+), observed AS (
+  SELECT m, loan_id, max({'at': observed_at, 'status': loan_status}).status AS status
+  FROM months JOIN loan_outcomes ON received_at AT TIME ZONE 'UTC' < m + INTERVAL 1 MONTH GROUP BY ALL
+), merged AS (
+  SELECT b.m, CASE WHEN o.loan_id IS NULL THEN b.status ELSE o.status END AS status
+  FROM booked b LEFT JOIN observed o ON b.m = o.m AND b.loan_id = o.loan_id
+)
+SELECT CAST(m AS DATE) AS as_of_month, count(*) AS known_loans, count(status) AS labelled_loans,
+  count(*) FILTER (WHERE status = 1) AS default_loans,
+  CASE WHEN count(status) > 0 THEN count(*) FILTER (WHERE status = 1) / count(status) END AS default_rate
+FROM merged GROUP BY m ORDER BY m"""

@@ -3,9 +3,8 @@
 The intermediate is written once as a Parquet table into the shared folder the
 cluster names in ``spark.checkpoint.dir`` and read back: the lineage is cut,
 the data survives the loss of an executor (unlike cached or locally
-checkpointed blocks), and later scans read only the columns they need. Only
-when no folder is configured (a laptop or a test) is one chosen under the
-session's warehouse folder.
+checkpointed blocks), and later scans read only the columns they need. Only in
+a local session (a laptop or a test) may the warehouse folder stand in for it.
 """
 
 from __future__ import annotations
@@ -17,19 +16,42 @@ from pyspark.sql import DataFrame, SparkSession
 from lendscope.session import checkpoint_dir
 
 
-def scratch_tables_root(spark: SparkSession) -> str:
-    base = checkpoint_dir(spark)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/") + "/lendscope-checkpoints"
-    return base.rstrip("/") + "/lendscope-tables"
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the Spark driver and all executors share."""
+    configured = checkpoint_dir(spark)
+    if configured:
+        return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
+
+
+class ScratchTables:
+    """Intermediate tables of one job or run, removed together once nothing reads them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._paths: list = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once and return a frame reading it back."""
+        path = f"{shared_root(self.spark)}/lendscope-tables/{uuid.uuid4().hex}"
+        self._paths.append(path)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def remove(self) -> None:
+        """Delete the tables that ``keep`` wrote."""
+        context = self.spark.sparkContext
+        while self._paths:
+            path = context._jvm.org.apache.hadoop.fs.Path(self._paths.pop())
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and return a frame reading it back."""
-    spark = df.sparkSession
-    path = f"{scratch_tables_root(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` once to the shared folder and return a frame reading it back, for as long as the caller needs it."""
+    return ScratchTables(df.sparkSession).keep(df)
 
 
 def identity(df: DataFrame) -> DataFrame:

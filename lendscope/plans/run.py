@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.columns import BOOK_COLUMNS, LOAN_FIELDS
 from lendscope.operators import evaluation, profiling, review, summaries
+from lendscope.operators.model import score_loans
 from lendscope.operators.versions import apply_outcomes, latest_loan_versions, orphan_outcomes
-from lendscope.plans.cleaning import CleaningPlan
+from lendscope.plans.cleaning import CleaningFit, CleaningPlan
 from lendscope.plans.modeling import ModelPlan
-from lendscope.plans.reuse import checkpointed
+from lendscope.plans.reuse import ScratchTables
 from lendscope.plans.segmentation import high_risk_borrowers, segment_loans
 from lendscope.sources.csv_files import write_csv_with_bom
 from lendscope.sources.tables import LOAN_CSV_LINES, LOAN_FILES, read_loan_book, read_loan_outcomes, read_table
@@ -55,6 +56,9 @@ class RunFolder:
     root: str
     _attempts: dict = field(default_factory=dict)
 
+    def __post_init__(self):
+        self.scratch = ScratchTables(self.spark)
+
     def _marker(self, stage: str) -> str:
         return f"{self.root}/_stages/{stage}"
 
@@ -76,22 +80,38 @@ class RunFolder:
         return f"{self.root}/{stage}/{attempt}/{table}"
 
     def write(self, df: DataFrame, stage: str, table: str, export_csv: bool = False) -> None:
-        df.write.mode("overwrite").parquet(self.path(stage, table))
+        """Write a table; a summary with ``export_csv`` is exported from the single file just written."""
+        path = self.path(stage, table)
+        (df.coalesce(1) if export_csv else df).write.mode("overwrite").parquet(path)
         if export_csv:
-            write_csv_with_bom(df, self.path(stage, f"csv/{table}"))
+            write_csv_with_bom(self.spark.read.parquet(path), self.path(stage, f"csv/{table}"))
 
     def commit(self, stage: str, tables: list) -> None:
-        record = json.dumps({"stage": stage, "attempt": self._attempts[stage], "tables": tables})
-        self.spark.read.json(self.spark.sparkContext.parallelize([record], 1)).coalesce(1).write.mode(
-            "overwrite"
-        ).json(self._marker(stage))
+        """Make the stage's tables visible to readers and drop its intermediates."""
+        self._mark(stage, {"stage": stage, "attempt": self._attempts[stage], "tables": ",".join(tables)})
+        self.scratch.remove()
+
+    def _mark(self, name: str, record: dict) -> None:
+        schema = ", ".join(f"{key} string" for key in record)
+        self.spark.createDataFrame([tuple(record.values())], schema).coalesce(1).write.mode("overwrite").json(self._marker(name))
+
+    def claim(self, inputs: dict) -> None:
+        """Record what the run reads; refuse a folder whose committed stages come from other inputs."""
+        try:
+            earlier = self.spark.read.json(self._marker("inputs")).first()
+        except AnalysisException:
+            earlier = None
+        if earlier is None:
+            self._mark("inputs", inputs)
+        elif earlier.asDict() != inputs:
+            raise ValueError(f"{self.root} holds a run with other inputs: {earlier.asDict()}")
 
     def read(self, stage: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(stage, table, committed=True))
 
     def reuse(self, df: DataFrame) -> DataFrame:
         """Materialise an intermediate that several of a stage's tables read."""
-        return checkpointed(df)
+        return self.scratch.keep(df)
 
     def model_path(self, stage: str = "model", committed: bool = True) -> str:
         return self.path(stage, "default_model", committed=committed)
@@ -111,10 +131,15 @@ def _ingest_stage(run: RunFolder, tables_dir: str) -> None:
     run.commit("ingest", ["typed_loan_rows", "quarantined_lines", "file_reconciliation"])
 
 
-def _current_stage(run: RunFolder, tables_dir: str, merge_outcomes: bool) -> None:
+def _current_stage(run: RunFolder, tables_dir: str, merge_outcomes: bool, from_csv: bool) -> None:
+    from lendscope.sources.csv_lines import delivered_loans
+
     spark = run.spark
-    book = read_loan_book(spark, tables_dir).select(*BOOK_COLUMNS)
-    current = latest_loan_versions(book)
+    if from_csv:
+        book = current = delivered_loans(run.read("ingest", "typed_loan_rows"))
+    else:
+        book = read_loan_book(spark, tables_dir).select(*BOOK_COLUMNS)
+        current = latest_loan_versions(book)
     tables = ["current_loans", "raw_duplicate_count"]
     if merge_outcomes:
         outcomes = read_loan_outcomes(spark, tables_dir)
@@ -127,13 +152,13 @@ def _current_stage(run: RunFolder, tables_dir: str, merge_outcomes: bool) -> Non
 
 
 def _clean_stage(run: RunFolder) -> None:
-    current = run.read("current", "current_loans")
+    current = run.read("current", "current_loans").select(*BOOK_COLUMNS)
 
     def keep(df: DataFrame) -> DataFrame:
         run.write(df, "clean", "cleaned_loans")
         return run.spark.read.parquet(run.path("clean", "cleaned_loans"))
 
-    plan = CleaningPlan(current, current=current, reuse=checkpointed, keep_cleaned=keep)
+    plan = CleaningPlan(current, current=current, reuse=run.reuse, keep_cleaned=keep)
     cleaned = plan.cleaned
     names = ["cleaned_loans"]
     # All seven summaries come from one grouping-sets aggregate over one scan.
@@ -145,7 +170,11 @@ def _clean_stage(run: RunFolder) -> None:
     checks = profiling.null_counts(current, "before").unionByName(profiling.null_counts(cleaned, "after"))
     run.write(checks, "clean", "null_counts")
     run.write(profiling.duplicate_rows(current, list(LOAN_FIELDS), scope="loan_fields"), "clean", "duplicate_count")
-    run.commit("clean", names + ["quarantined_loans", "null_counts", "duplicate_count"])
+    # What cleaning measured is stored too, so that later arrivals can be cleaned alike.
+    fit = plan.fit()
+    run.write(fit.group_medians, "clean", "grade_medians")
+    run.write(fit.limits(), "clean", "medians_and_caps")
+    run.commit("clean", names + ["quarantined_loans", "null_counts", "duplicate_count", "grade_medians", "medians_and_caps"])
 
 
 def _segment_stage(run: RunFolder) -> None:
@@ -160,7 +189,7 @@ def _segment_stage(run: RunFolder) -> None:
 
 def _model_stage(run: RunFolder) -> None:
     segmented = run.read("segment", "segmented_loans")
-    plan = ModelPlan(segmented, reuse=checkpointed)
+    plan = ModelPlan(segmented, reuse=run.reuse)
     plan.model.write().overwrite().save(run.model_path(committed=False))
     run.write(plan.coefficients(), "model", "feature_coefficients", export_csv=True)
     run.write(plan.performance, "model", "performance_summary", export_csv=True)
@@ -179,12 +208,12 @@ def _report_stage(run: RunFolder) -> None:
     performance = run.read("model", "performance_summary")
     coefficients = run.read("model", "feature_coefficients")
     tables = {
-        "credit_dashboard_overview": summaries.dashboard_overview(scored),
-        "default_probability_band_summary": summaries.probability_band_summary(scored),
-        "model_risk_band_summary": summaries.risk_level_model_summary(scored),
+        "dashboard_overview": summaries.dashboard_overview(scored),
+        "probability_band_summary": summaries.probability_band_summary(scored),
+        "risk_level_model_summary": summaries.risk_level_model_summary(scored),
         "loan_grade_model_summary": summaries.loan_grade_model_summary(scored),
         "high_probability_loans": review.high_probability_loans(scored),
-        "model_performance_dashboard": evaluation.performance_long(performance),
+        "performance_long": evaluation.performance_long(performance),
         "top_model_features": review.top_model_features(coefficients),
     }
     for name, df in tables.items():
@@ -215,21 +244,27 @@ def run_workflow(
     merge_outcomes: bool = False,
     stop_after: str | None = None,
     ingest: bool = False,
+    from_csv: bool = False,
 ) -> RunFolder:
     """Run every stage not yet committed in ``out_dir``; ``stop_after`` ends the run early.
 
-    ``ingest`` also parses the delivered CSV lines (an independent stage whose
-    typed rows feed the book upstream of this workflow).
+    ``ingest`` also parses the delivered CSV lines; with ``from_csv`` the workflow
+    runs on their loans instead of the loan book.
     """
+    if from_csv and merge_outcomes:
+        raise ValueError("delivered CSV lines carry no loan number to merge outcomes by")
     run = RunFolder(spark, out_dir)
-    if ingest and not run.is_done("ingest"):
+    run.claim({"tables": tables_dir, "outcomes": str(merge_outcomes), "csv": str(from_csv)})
+    if (ingest or from_csv or stop_after == "ingest") and not run.is_done("ingest"):
         run.begin("ingest")
         _ingest_stage(run, tables_dir)
+    if stop_after == "ingest":
+        return run
     for stage in STAGES:
         if not run.is_done(stage):
             run.begin(stage)
             if stage == "current":
-                _current_stage(run, tables_dir, merge_outcomes)
+                _current_stage(run, tables_dir, merge_outcomes, from_csv)
             else:
                 STAGE_FUNCTIONS[stage](run)
         if stage == stop_after:
@@ -239,3 +274,9 @@ def run_workflow(
 
 def load_model(run: RunFolder) -> PipelineModel:
     return PipelineModel.load(run.model_path())
+
+
+def score_with_stored_model(run: RunFolder, loans: DataFrame) -> DataFrame:
+    """Clean, rate and score loan records by what an earlier run stored; nothing is measured or fitted on them."""
+    fit = CleaningFit.stored(run.read("clean", "grade_medians"), run.read("clean", "medians_and_caps"))
+    return score_loans(load_model(run), segment_loans(fit.apply(loans)))

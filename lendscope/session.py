@@ -29,14 +29,3 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         return configured
     return spark.sparkContext.getCheckpointDir()
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the cluster's checkpoint folder; set ``fallback`` only when none is configured."""
-    current = checkpoint_dir(spark)
-    if current:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.columns import FIELD_TYPES, LOAN_FIELDS
+from lendscope.columns import APPLICATION_TS, FIELD_TYPES, LOAN_FIELDS, LOAN_ID, ORIGINATOR, RECEIVED_AT
 from lendscope.functions import parse_decimal, strip_unicode, whole_number
 from lendscope.functions.numbers import DECIMAL_PATTERN
 
@@ -145,6 +145,30 @@ def typed_loan_rows(raw: DataFrame) -> DataFrame:
     ).select("file_id", "line_no", *LOAN_FIELDS)
 
 
+def delivered_loans(typed: DataFrame) -> DataFrame:
+    """Typed lines as loan records. The files carry no ``loan_id``: it is made of file and line number,
+    which ``line_of_loan`` gives back. Numbers outside 31 and 32 bits raise an error."""
+    fits = F.col("file_id").between(0, 2**31 - 1) & F.col("line_no").between(0, 2**32 - 1)
+    number = F.when(fits, F.shiftleft(F.col("file_id"), 32) + F.col("line_no")).otherwise(
+        F.raise_error(F.lit("file_id or line_no is too large to number the loans")).cast("bigint")
+    )
+    return typed.select(
+        number.alias(LOAN_ID),
+        F.lit(None).cast("string").alias(ORIGINATOR),
+        F.lit(None).cast("timestamp").alias(APPLICATION_TS),
+        F.lit(None).cast("timestamp").alias(RECEIVED_AT),
+        *LOAN_FIELDS,
+    )
+
+
+def line_of_loan() -> list:
+    """The file and line number of a loan numbered by ``delivered_loans``."""
+    return [
+        F.shiftright(F.col(LOAN_ID), 32).alias("file_id"),
+        F.col(LOAN_ID).bitwiseAND(F.lit(2**32 - 1)).alias("line_no"),
+    ]
+
+
 def quarantined_lines(tokenized: DataFrame) -> DataFrame:
     return tokenized.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
 

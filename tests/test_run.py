@@ -31,7 +31,7 @@ def test_stopped_run_resumes_and_matches_uninterrupted(spark, small_dir, scratch
         ("clean", "quarantined_loans"),
         ("segment", "segmented_loans"),
         ("model", "performance_summary"),
-        ("report", "credit_dashboard_overview"),
+        ("report", "dashboard_overview"),
     ]:
         a = canon_rows(resumed.read(stage, table).collect())
         b = canon_rows(clean.read(stage, table).collect())

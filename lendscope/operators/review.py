@@ -43,12 +43,11 @@ def review_priority():
 
 def high_probability_loans(scored: DataFrame, threshold: float = HIGH_PROBABILITY_FROM) -> DataFrame:
     """Loans at or above ``threshold``, most likely defaults first, with their review urgency."""
-    present = [c for c in HIGH_PROBABILITY_COLUMNS if c in scored.columns or c == "review_priority"]
     return (
         scored.where(F.col("predicted_default_probability") >= F.lit(threshold))
         .withColumn("review_priority", review_priority())
         .orderBy(*high_probability_order())
-        .select(*present)
+        .select(*HIGH_PROBABILITY_COLUMNS)
     )
 
 

@@ -56,3 +56,56 @@ def test_run_with_ingest_and_outcomes_writes_every_table(spark, small_dir, scrat
     raw_dupes = run.read("current", "raw_duplicate_count").first()["duplicate_rows"]
     expected = [r for r in queries.duplicate_count(spark, small_dir).collect() if r["scope"] == "raw_rows"][0]
     assert raw_dupes == expected["duplicate_rows"]
+
+
+def test_other_inputs_are_refused_and_intermediates_removed(spark, small_dir, medium_dir, scratch_dir):
+    import glob
+
+    import pytest
+
+    from lendscope.plans.reuse import shared_root
+
+    def intermediates():
+        return set(glob.glob(shared_root(spark).removeprefix("file:") + "/lendscope-tables/*"))
+
+    before = intermediates()
+    out = f"{scratch_dir}/run-inputs"
+    run_workflow(spark, small_dir, out, stop_after="clean")
+    assert intermediates() == before
+    with pytest.raises(ValueError, match="other inputs"):
+        run_workflow(spark, medium_dir, out, stop_after="clean")
+    with pytest.raises(ValueError, match="other inputs"):
+        run_workflow(spark, small_dir, out, stop_after="clean", merge_outcomes=True)
+
+
+def test_delivered_loans_are_scored_by_the_stored_model(spark, small_dir):
+    """Each line's result comes from its twelve fields alone, whatever else is delivered."""
+    from pyspark.sql import functions as F
+
+    from lendscope.columns import LOAN_FIELDS
+    from lendscope.plans import queries
+    from lendscope.plans.book import book_plan
+    from lendscope.plans.run import score_with_stored_model
+    from lendscope.sources.csv_lines import delivered_loans, line_of_loan
+
+    scored = queries.score_delivered_loans(spark, small_dir)
+    typed = queries.ingest_loan_csv_files(spark, small_dir)
+    assert scored.count() == typed.where(F.col("person_age").between(18, 100)).count() > 0
+    results = scored.join(typed, ["file_id", "line_no"]).groupBy(*LOAN_FIELDS).agg(F.countDistinct("predicted_default_probability").alias("n"))
+    assert results.where("n > 1").count() == 0
+    file_id = typed.agg(F.min("file_id")).first()[0]
+    alone = score_with_stored_model(book_plan(spark, small_dir).stage("model"), delivered_loans(typed.where(F.col("file_id") == file_id)))
+    columns = ("line_no", "credit_risk_score", "predicted_default_probability")
+    assert canon_rows(alone.select(*line_of_loan(), "*").select(*columns).collect()) == canon_rows(
+        scored.where(F.col("file_id") == file_id).select(*columns).collect()
+    )
+
+
+def test_backtest_trains_on_earlier_years_only(spark, small_dir):
+    from lendscope.plans import queries
+
+    years = queries.walk_forward_backtest(spark, small_dir).orderBy("test_year").collect()
+    assert years
+    for earlier, later in zip(years, years[1:]):
+        assert later["train_rows"] == earlier["train_rows"] + earlier["test_rows"]
+    assert all(0 < y["train_default_rate"] < 1 and 0 <= y["roc_auc"] <= 1 for y in years)

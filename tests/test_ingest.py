@@ -144,6 +144,35 @@ def test_files_of_a_folder_keep_their_own_column_order(spark, scratch_dir):
     assert (rows[0]["person_age"], rows[0]["person_income"], rows[0]["person_home_ownership"]) == (25, 10000, "RENT")
 
 
+def test_files_with_quoted_missing_and_additional_columns(spark, scratch_dir):
+    import os
+
+    import pytest
+
+    from lendscope.columns import LOAN_FIELDS
+    from lendscope.sources.csv_files import read_loan_csv
+
+    folder = f"{scratch_dir}/other headers"
+    os.makedirs(folder)
+    values = dict.fromkeys(LOAN_FIELDS, "1") | {"loan_intent": '"say ""yes"", now"'}
+    headers = {
+        "quoted [1].csv": [(f'"{n}"', values[n]) for n in LOAN_FIELDS],
+        "more 100%.csv": [*values.items(), ('"branch, town"', "x")],
+        "fewer.csv": [*values.items()][1:],
+    }
+    for name, columns in headers.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as file:
+            file.write("\n".join(",".join(line) for line in zip(*columns)) + "\n")
+    rows = sorted(read_loan_csv(spark, folder).collect(), key=lambda r: r["person_age"] or 0)
+    assert [r["person_age"] for r in rows] == [None, 1, 1]
+    assert {r["loan_intent"] for r in rows} == {'say "yes", now'}
+    assert rows[1] == rows[2] and rows[0][1:] == rows[1][1:]
+    with open(f"{folder}/none.csv", "w", encoding="utf-8") as file:
+        file.write("a,b\n1,2\n")
+    with pytest.raises(ValueError, match="none.csv"):
+        read_loan_csv(spark, folder)
+
+
 def test_plans_follow_replaced_tables(spark, scratch_dir, small_dir):
     from lendscope.plans import queries
 

@@ -1,7 +1,7 @@
 """Finding benchmark items inside training documents, also when they were edited.
 
-The rarest word sequences of every item, by their counts in the corpus, are its seeds. Where a
-document holds a seed, the words around it are aligned with the item by Smith-Waterman.
+Every sequence of three words of an item is a seed. Where a document holds one, the words around it
+are aligned with the item by Smith-Waterman.
 """
 
 from __future__ import annotations
@@ -14,11 +14,8 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.shingles import PLAIN_ASCII, WordHashes, ngram_hashes, word_hashes
 from lendscope.llm.tables import map_arrow
-from lendscope.plans.reuse import checkpointed
 
 SEED_WORDS = 3
-#: Seeds to an item: the rarest sequence in each stretch of this many words.
-STRETCH_WORDS = 5
 #: Items are sent to the tasks in groups of at most this many characters.
 GROUP_CHARS = 4 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -38,18 +35,15 @@ def benchmark_passages(
     Returns one row per document id and item with an alignment of at least ``min_score``: ``id_col``,
     ``item_col``, score (1 when all words of the item appear in order without others between) and the
     first and last aligned word of the document. Words are runs of letters and digits in
-    lower case. Items or documents with fewer than three words match nothing.
+    lower case. A copy is found if it keeps three words of the item in a row; items or documents with
+    fewer words match nothing.
     """
     items = items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("text IS NOT NULL")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     schema = f"{id_col} long, {item_col} long, score double, first_word long, last_word long"
     found = docs.sparkSession.createDataFrame([], schema)
     for group in _groups(items):
-        seeds = _Seeds(group)
-        passages = checkpointed(map_arrow(texts, _Passages(seeds), "id long, start long, words binary, places array<int>, grams array<int>"))
-        counts = passages.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-        seeds.choose({row["gram"]: row["count"] for row in counts.collect()})
-        aligned = map_arrow(passages, _Align(seeds, min_score), "id long, item long, score double, first long, last long")
+        aligned = map_arrow(texts, _Align(group, min_score), "id long, item long, score double, first long, last long")
         best = aligned.groupBy("id", "item").agg(F.max(F.struct("score", (-F.col("first")).alias("before"), "last")).alias("b"))
         found = found.unionAll(best.select("id", "item", "b.score", -F.col("b.before"), "b.last"))
     return found
@@ -74,35 +68,25 @@ def _groups(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield group
 
 
-class _Seeds:
-    """A group of items as word hashes, their word sequences and, once chosen, the seeds among these."""
+class _Align:
+    """Per task: align a group of items with the parts of documents that hold a word sequence of theirs."""
 
-    def __init__(self, group: list[tuple[int, str]]):
+    def __init__(self, group: list[tuple[int, str]], least: float):
         known = WordHashes()
-        self.items = [item for item, _ in group]
+        self.least, self.items = least, [item for item, _ in group]
         self.words = [word_hashes(text, known, PLAIN_ASCII) for _, text in group]
-        self.grams = [ngram_hashes(w, SEED_WORDS) if len(w) >= SEED_WORDS else w[:0] for w in self.words]
-        self.vocabulary = np.unique(np.concatenate(self.grams))
-        self.reach = np.zeros(len(self.vocabulary), np.int64)
-        for words, grams in zip(self.words, self.grams):
-            np.maximum.at(self.reach, np.searchsorted(self.vocabulary, grams), len(words) + len(words) // 4)
-        self.seeds: dict[int, list[tuple[int, int]]] = {}
-
-    def choose(self, counts: dict[int, int]) -> None:
-        """Take the rarest sequence of every stretch of each item."""
-        for item, grams in enumerate(self.grams):
-            places = np.searchsorted(self.vocabulary, grams).tolist()
-            for start in range(0, len(places), STRETCH_WORDS):
-                stretch = range(start, min(start + STRETCH_WORDS, len(places)))
-                place = min(stretch, key=lambda i: counts.get(places[i], 0))
-                self.seeds.setdefault(places[place], []).append((item, place))
-
-
-class _Passages:
-    """Per task: the parts of documents around any word sequence of the items."""
-
-    def __init__(self, seeds: _Seeds):
-        self.vocabulary, self.reach = seeds.vocabulary, seeds.reach
+        self.sizes = np.array([len(w) for w in self.words])
+        #: An alignment with more words between those of the item scores less than ``least``.
+        self.margins = np.ceil(MATCH / -GAP * max(0, 1 - least) * self.sizes).astype(np.int64)
+        sequences = [ngram_hashes(w, SEED_WORDS) if len(w) >= SEED_WORDS else w[:0] for w in self.words]
+        grams, item = np.concatenate(sequences), np.repeat(np.arange(len(group)), [len(s) for s in sequences])
+        place = np.concatenate([np.arange(len(s)) for s in sequences])
+        order = np.lexsort((place, item, grams))
+        grams, item, place = grams[order], item[order], place[order]
+        # A sequence that an item repeats is one seed, with its first and last place.
+        new = np.ones(len(grams), bool)
+        new[1:] = (grams[1:] != grams[:-1]) | (item[1:] != item[:-1])
+        self.grams, self.item, self.first, self.last = grams[new], item[new], place[new], place[np.roll(new, -1)]
 
     def __call__(self):
         known = WordHashes()
@@ -111,55 +95,42 @@ class _Passages:
             rows = []
             for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
                 words = word_hashes(text, known, PLAIN_ASCII)
-                if len(words) < SEED_WORDS or not len(self.vocabulary):
-                    continue
-                grams = ngram_hashes(words, SEED_WORDS)
-                at = np.minimum(np.searchsorted(self.vocabulary, grams), len(self.vocabulary) - 1)
-                hits = np.flatnonzero(self.vocabulary[at] == grams)
-                if not len(hits):
-                    continue
-                reach = self.reach[at[hits]]
-                low, high = np.maximum(hits - reach, 0), np.maximum.accumulate(np.minimum(hits + reach + SEED_WORDS, len(words)))
-                low = np.minimum.accumulate(low[::-1])[::-1]
-                cuts = np.flatnonzero(low[1:] > high[:-1]) + 1
-                for part in np.split(np.arange(len(hits)), cuts):
-                    start, stop = low[part[0]], high[part[-1]]
-                    part = hits[part]
-                    rows.append((doc, start, words[start:stop].astype(np.uint32).tobytes(), part - start, at[part]))
-            yield dict(zip(("id", "start", "words", "places", "grams"), [*zip(*rows)] or [()] * 5))
-
-        return work
-
-
-class _Align:
-    """Per task: align the items whose seeds a passage holds."""
-
-    def __init__(self, seeds: _Seeds, least: float):
-        self.items, self.seeds, self.least = seeds.items, seeds.seeds, least
-        self.words = [w.astype(np.uint32) for w in seeds.words]
-
-    def __call__(self):
-        def work(batch):
-            rows = []
-            for passage in batch.to_pylist():
-                words, begun = np.frombuffer(passage["words"], np.uint32), {}
-                for place, gram in zip(passage["places"], passage["grams"]):
-                    for item, inside in self.seeds.get(gram, ()):
-                        begun.setdefault(item, []).append(place - inside)
-                for item, starts in begun.items():
-                    pattern = self.words[item]
-                    margin = len(pattern) // 4 + 1
-                    low = max(0, min(starts) - margin)
-                    part = words[low : max(starts) + len(pattern) + margin]
+                for item, start, stop in self.parts(words):
+                    pattern, part = self.words[item], words[start:stop]
+                    # No alignment matches more words than the part holds.
+                    if np.isin(pattern, part).sum() < self.least * len(pattern):
+                        continue
                     score, last = smith_waterman(pattern, part)
                     if score >= self.least * MATCH * len(pattern):
                         _, back = smith_waterman(pattern[::-1], part[last::-1])
-                        offset = passage["start"] + low
-                        rows.append((passage["id"], self.items[item], score / MATCH / len(pattern), offset + last - back, offset + last))
+                        rows.append((doc, self.items[item], score / MATCH / len(pattern), start + last - back, start + last))
             yield dict(zip(("id", "item", "score", "first", "last"), [*zip(*rows)] or [()] * 5))
 
         return work
 
+    def parts(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items with the parts of a document that any alignment through one of their seeds lies in."""
+        if len(words) < SEED_WORDS or not len(self.grams):
+            return
+        grams = ngram_hashes(words, SEED_WORDS)
+        begin = np.searchsorted(self.grams, grams)
+        hits = np.flatnonzero(self.grams[np.minimum(begin, len(self.grams) - 1)] == grams)
+        if not len(hits):
+            return
+        begin = begin[hits]
+        counts = np.searchsorted(self.grams, grams[hits], "right") - begin
+        seeds = np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        places, item = np.repeat(hits, counts), self.item[seeds]
+        # Each item has its own stretch of numbers, so that parts are joined within items only.
+        width = len(words) + 1
+        low = np.maximum(places - self.last[seeds] - self.margins[item], 0) + item * width
+        high = np.minimum(places - self.first[seeds] + self.sizes[item] + self.margins[item], len(words)) + item * width
+        order = np.argsort(low)
+        low, high = low[order], np.maximum.accumulate(high[order])
+        new = np.append(True, low[1:] > high[:-1])
+        for start, stop in zip(low[new].tolist(), high[np.roll(new, -1)].tolist()):
+            yield start // width, start % width, stop % width
+
 
 def smith_waterman(pattern: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     """Best local alignment score, and the place in ``words`` of its last word.

@@ -39,6 +39,23 @@ def test_finds_exact_and_edited_copies_and_leaves_clean_documents(spark):
     assert benchmark_passages(docs.limit(0), tests).count() == 0
 
 
+def test_finds_copies_with_edits_all_over(spark):
+    draw = random.Random(6)
+    items = [(i, " ".join(f"w{draw.randint(0, 5000)}" for _ in range(36))) for i in range(40)]
+    rows = []
+    for item, text in items:
+        for every in (4, 6):
+            copy = ["edited" if i % every == every - 1 else w for i, w in enumerate(text.split())]
+            rows.append((item * 10 + every, " ".join(["before"] * 50 + copy + ["after"] * 50), 0))
+        # Many words added behind the only three that are left in a row.
+        spread = text.split()[:3] + [w for word in text.split()[3:] for w in (word, "added")][:-20]
+        rows.append((item * 10, " ".join(spread), 0))
+    docs, tests = spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["score"] for r in benchmark_passages(docs, tests, min_score=0.4).collect()}
+    assert set(found) == {(doc, doc // 10) for doc, *_ in rows}
+    assert all(found[i * 10 + 4, i] == (2 * 27 - 8) / 72 for i in range(40))
+
+
 def test_alignment_matches_the_full_table():
     draw = np.random.default_rng(5)
     for _ in range(50):

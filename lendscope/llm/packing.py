@@ -20,8 +20,10 @@ from lendscope.llm.tables import map_arrow
 from lendscope.llm.tokens import text_encoder, vocabulary_size
 from lendscope.plans.reuse import checkpointed
 
-#: Sources beyond the largest ones share one queue.
+#: Sources beyond the largest ones share one queue, in which they are interleaved by whole documents.
 MAX_QUEUES = 1_000
+#: Tokens of the shared queue that one task puts in order, about.
+SLOT_TOKENS = 1 << 22
 #: Sequences to a window, over which the proportions hold.
 WINDOW_SEQUENCES = 64
 
@@ -44,7 +46,9 @@ def pack_documents(
 
     ``proportions`` gives the target share of each source; sources without one follow at the end.
     By default all sources last equally long. When a queue runs dry, the others share its part. All
-    sequences are full but the last one. Null and empty sources share a queue.
+    sequences are full but the last one. Null and empty sources count as one. The largest sources and
+    those in ``proportions`` have a queue each; the others share one, any part of which holds their
+    shares of its tokens to within a document each.
     """
     encoded = checkpointed(
         map_arrow(
@@ -58,7 +62,9 @@ def pack_documents(
         )
     )
     counts = encoded.groupBy("source", "part").agg(F.sum("tokens").alias("tokens"))
-    largest = counts.groupBy("source").agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), "source").limit(MAX_QUEUES).collect()
+    named = F.col("source").isin([*(proportions or {})])
+    own = counts.groupBy("source").agg(F.sum("tokens").alias("tokens")).orderBy(F.desc(named), F.desc("tokens"), "source")
+    largest = own.limit(max(MAX_QUEUES, len(proportions or {}))).collect()
     totals = {row["source"]: row["tokens"] for row in largest}
     queues = {source: i for i, source in enumerate(totals)}
     everything = counts.agg(F.sum("tokens")).first()[0] or 0
@@ -66,20 +72,42 @@ def pack_documents(
     wanted = sizes if proportions is None else [round(1e9 * proportions.get(s, 0)) for s in totals] + [0]
     schedule = MixtureSchedule(sizes, wanted, WINDOW_SEQUENCES * sequence_length)
 
-    named = docs.sparkSession.createDataFrame([*queues.items()] or [("", 0)], "source string, queue int")
-    order = Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = docs.sparkSession.createDataFrame([*queues.items()] or [("", 0)], "source string, queue int")
+    source = Window.partitionBy("source")
+    before = source.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = checkpointed(
-        counts.join(F.broadcast(named), "source", "left")
+        counts.join(F.broadcast(numbered), "source", "left")
         .withColumn("queue", F.coalesce("queue", F.lit(len(queues))))
-        .select("source", "part", "queue", F.coalesce(F.sum("tokens").over(order), F.lit(0)).alias("base"))
+        .select("source", "part", "queue", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"), F.sum("tokens").over(source).alias("total"))
     )
+    placed = encoded.join(bases, ["source", "part"]).withColumn("first", F.col("base") + F.col("before"))
+    if sizes[-1]:
+        shared = F.col("queue") == len(queues)
+        placed = placed.where(~shared).unionByName(_interleaved(placed.where(shared), sizes[-1]))
     return map_arrow(
-        encoded.join(bases, ["source", "part"]),
+        placed.select("id", "queue", "first", "ids"),
         _Place(schedule, sequence_length, _id_type(tokenizer), id_col),
         f"{id_col} long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, source_queue int, window long",
     )
 
 
+def _interleaved(placed: DataFrame, tokens: int) -> DataFrame:
+    """Documents of several sources in one queue: ``first`` in the source becomes ``first`` in the queue.
+
+    A document's turn is the share of its source that is served when it comes. Sources start at
+    different points of their first document, so that those with few documents are spread too.
+    """
+    point = F.xxhash64("source").bitwiseAND(F.lit(2**32 - 1)) / F.lit(2**32)
+    turn = (F.col("first") + point * F.col("tokens")) / F.col("total")
+    placed = placed.withColumn("turn", turn).withColumn("slot", F.floor(F.col("turn") * (1 + tokens // SLOT_TOKENS)))
+    earlier = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = placed.groupBy("slot").agg(F.sum("tokens").alias("size"))
+    begins = slots.select("slot", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("begin"))
+    inside = Window.partitionBy("slot").orderBy("turn", "source", "part", "before").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("begin") + F.coalesce(F.sum("tokens").over(inside), F.lit(0))
+    return placed.join(F.broadcast(begins), "slot").withColumn("first", first).drop("turn", "slot", "begin")
+
+
 def _id_type(tokenizer: str) -> str:
     return "<u2" if vocabulary_size(tokenizer) <= 1 << 16 else "<u4"
 
@@ -120,7 +148,7 @@ class _Place:
             rows = []
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["ids"], self.kind).astype("<u4")
-                first, start = row["base"] + row["before"], 0
+                first, start = row["first"], 0
                 while start < len(ids):
                     window, place, room = self.schedule.place(row["queue"], first + start)
                     offset = place % length

@@ -79,6 +79,33 @@ def test_schedule_places_every_token_once_and_holds_proportions():
     assert [schedule.place(q, p)[0] for q, p in ((0, 4_999), (1, 2_999), (2, 1_999))] == [99, 99, 99]
 
 
+def test_small_sources_hold_their_shares(spark, monkeypatch):
+    monkeypatch.setattr("lendscope.llm.packing.MAX_QUEUES", 2)
+    monkeypatch.setattr("lendscope.llm.packing.SLOT_TOKENS", 300, raising=False)
+    sizes = {"big": 300, "large": 300} | {f"small{i}": 4 * i + 1 for i in range(20)}
+    rows = [(source, "a b c") for source, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([*((i, text, source) for i, (source, text) in enumerate(rows))], "doc_id long, text string, source string").repartition(3)
+
+    def served(proportions, part):
+        """Documents of each source that begin in the first part of the stream, and all pieces."""
+        pieces = pack_documents(docs, tokenizer_path(FILES[0]), 1, sequence_length=16, proportions=proportions).collect()
+        places = sorted((p["sequence_id"] * 16 + p["offset"], p["length"], p["doc_id"], p["start"]) for p in pieces)
+        end = places[-1][0] + places[-1][1]
+        assert [p[0] for p in places] == [0, *np.cumsum([p[1] for p in places])[:-1]]
+        assert sum(start == 0 for *_, start in places) == len(rows)
+        counts = dict.fromkeys(sizes, 0)
+        for place, _, doc, start in places:
+            counts[rows[doc][0]] += start == 0 and place < part * end
+        return counts
+
+    half = served(None, 0.5)
+    window = 64 * 16 / 4
+    assert all(abs(half[s] - n / 2) <= 2 + window * n / len(rows) for s, n in sizes.items())
+    # The first window has room for 128 documents of each of the two.
+    first = served({"small19": 0.5, "big": 0.5}, (128 + 76.5) / len(rows))
+    assert first["small19"] == sizes["small19"] and first["large"] == first["small18"] == 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert pack_documents(none, tokenizer_path(FILES[0]), 1).count() == 0

@@ -31,7 +31,7 @@ def near_duplicates(
     shingle_words: int = 5,
     min_percent: int = 80,
     permutations: int = 60,
-    rows_per_band: int = 5,
+    rows_per_band: int = 4,
 ) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``min_percent`` per cent (Jaccard).
 
@@ -39,8 +39,8 @@ def near_duplicates(
     component_id (smallest id reachable over links, itself included) and kept (the id is its
     component's). Texts without words, or null, link with nothing; rows with a null id take no part
     in links: their component_id is null and they are kept. Rows that share an id are one node.
-    With 60 permutations and bands of 5 values, a pair at 85 % shares no band, and is missed, with
-    a probability under 1e-6; at 80 %, bands of 4 give the same.
+    With 60 permutations and bands of 4 values, a pair at 80 % shares no band, and is missed, with
+    a probability under 1e-6; at 85 %, bands of 5 give the same.
     """
     signed = checkpointed(
         map_arrow(

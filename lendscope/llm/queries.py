@@ -14,7 +14,7 @@ from lendscope.plans.outputs import new_output_dir
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the group of texts that share at least 85 % of their three-word shingles."""
     docs = read_corpus_table(spark, tables_dir, "documents")
-    found = near_dedup.near_duplicates(docs, shingle_words=3, min_percent=85)
+    found = near_dedup.near_duplicates(docs, shingle_words=3, min_percent=85, rows_per_band=5)
     return found.select("doc_id", F.col("n_shingles").cast("long"), "component_id", "kept")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import random
 
 import numpy as np
@@ -43,6 +44,12 @@ def made_up_texts(seed, families=12):
     return [(i, text, i) for i, text in enumerate(rows)]
 
 
+def test_defaults_miss_hardly_any_pair():
+    default = {name: p.default for name, p in inspect.signature(near_duplicates).parameters.items()}
+    values, rows = 2 * default["permutations"], default["rows_per_band"]
+    assert (1 - (default["min_percent"] / 100) ** rows) ** (values // rows) < 1e-6
+
+
 @pytest.mark.parametrize(("width", "percent", "rows_per_band"), [(3, 85, 5), (5, 80, 4)])
 def test_groups_match_all_pairs(spark, width, percent, rows_per_band):
     rows = made_up_texts(width)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -13,6 +14,8 @@ _NAMES = re.compile(r"""(?:class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "canvas", "select", "textarea", "button", "math"}
+#: Those that hold no tags: without their end tag they last to the end of the page.
+RAW = {"script", "style", "title", "textarea"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
@@ -62,7 +65,7 @@ class Page:
 
 def parse_page(source: str) -> Page:
     """Read a page as browsers do, as far as its text needs it; missing and stray end tags do no harm."""
-    page, stack, held, end, linked = Page(), [(0, "html")], [], 0, False
+    page, stack, held, end, linked, ends = Page(), [(0, "html")], [], 0, False, None
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -87,8 +90,11 @@ def parse_page(source: str) -> Page:
         elif name in HIDDEN:
             page.inputs[stack[-1][0]] += name in ("button", "select", "textarea") and not closing
             if not closing and not tag[3].endswith("/"):
-                over = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(source, end)
-                end = over.end() if over else len(source)
+                if name in RAW:
+                    end = _raw_end(source, name, end)
+                else:
+                    ends = _hidden_ends(source) if ends is None else ends
+                    end = ends.get(end, end)
         elif name not in INLINE:
             close_block()
             linked = False
@@ -111,6 +117,44 @@ def parse_page(source: str) -> Page:
     return page
 
 
+def _raw_end(source: str, name: str, start: int) -> int:
+    over = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(source, start)
+    return over.end() if over else len(source)
+
+
+def _hidden_ends(source: str) -> dict[int, int]:
+    """Where hidden elements end, by the end of their start tag; without those whose end tag is missing in the block around them."""
+    ends, opened, count, end = {}, [], Counter(), 0
+
+    def close() -> tuple[str, int]:
+        count[opened[-1][0]] -= 1
+        return opened.pop()
+
+    while tag := _TAG.search(source, end):
+        end = tag.end()
+        name = (tag[2] or "b").lower()
+        if name in INLINE or name in VOID:
+            continue
+        if tag[1]:
+            while count[name]:
+                inner, start = close()
+                if inner == name:
+                    ends[start] = end
+                    break
+        elif name not in HIDDEN:
+            while opened and (opened[-1][0] == "p" or opened[-1][0] in CLOSES.get(name, ())):
+                close()
+            opened.append((name, end))
+            count[name] += 1
+        elif not tag[3].endswith("/"):
+            if name in RAW:
+                end = _raw_end(source, name, end)
+            else:
+                opened.append((name, end))
+                count[name] += 1
+    return ends
+
+
 def features(page: Page) -> np.ndarray:
     """One row per element of a page, with the columns of FEATURES."""
     count = len(page.tags)

@@ -33,6 +33,14 @@ def test_text_of_blocks():
     assert [text for _, text in parse_page(page).blocks] == ["a & b c d", "ef g", "h", "i <p>", "j"]
 
 
+@pytest.mark.parametrize("name", ["button", "svg", "object", "canvas", "select", "math"])
+def test_a_missing_end_tag_hides_no_text_after_its_block(name):
+    # Damaged on purpose: the first element has no end tag.
+    page = f"<div><div>a<{name}></div><p>b</p><{name}>no<{name}>no</{name}><p>no</p></{name}><p>c</p></div><p>d"
+    assert [text for _, text in parse_page(page).blocks] == ["a", "b", "c", "d"]
+    assert [text for _, text in parse_page(f"<p>a<{name}><p>b</p>" * 20_000).blocks] == ["a", "b"] * 20_000
+
+
 def test_odd_pages(spark, model):
     rows = [(None, "u", 1), ("", "u", 2), ("<html><script>x", "u", 3), ("<div" * 3_000, "u", 4), ("<div>" * 3_000 + "deep", "u", 5)]
     found = extract_main_text(spark.createDataFrame(rows, "html string, text string, n int"), model).collect()

@@ -1,8 +1,9 @@
 """Exact duplicates by an exchange of compressed fingerprints.
 
 Every task sends the sorted fingerprints of its texts, Golomb-coded, to the owners of the fingerprint
-ranges. The owners answer with a bitmap of the fingerprints that came more than once. Only texts marked
-there are shuffled, and they are grouped by their bytes, so no two different texts ever count as equal.
+ranges. An owner answers each message with a bitmap of the fingerprints that other messages hold too. The answers
+go back to where the texts lie, and only texts marked there are shuffled. They are grouped by their bytes,
+so no two different texts ever count as equal.
 """
 
 from __future__ import annotations
@@ -12,60 +13,65 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm import golomb
 from lendscope.llm.tables import map_arrow
-from lendscope.plans.reuse import checkpointed
-
-FINGERPRINT_BITS = 48
-#: Fingerprints that a task sorts and sends together.
-RUN_ROWS = 1 << 17
-#: Bits of the bitmap for each document, and its greatest size (128 MB). A larger corpus shares the bits, so
-#: that more single texts are compared; the groups stay the same.
-BITS_PER_ROW = 16
-MOST_BITS = 1 << 30
+from lendscope.plans.reuse import checkpointed, scratch_tables
+
 #: Groups with more than this share of all rows are joined by broadcast; there are at most its inverse of them.
 LARGE_SHARE = 0.001
 WHITE_SPACE = b" \t\n\v\f\r"
 
+_SENT = (
+    "sender int, row long, id long, chars long, digest binary, text binary, slot int, again boolean, "
+    "messages array<struct<owner:int,first:int,count:int,unary:binary,rest:binary>>"
+)
+
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fingerprint_bits: int = 48) -> DataFrame:
     """Groups of texts that are equal once ASCII white space is deleted; one row per row of ``docs``.
 
     Columns: ``id_col``, keep_id (id of the row of the group that stays), group_size, kept and text_sha256 (of
     the text without white space). The longest original text stays, then the smallest id, null ids last;
     of rows alike in all that, one. Null texts count as empty, and all empty texts are one group.
+    Shorter fingerprints make smaller messages and more texts to compare, with the same result.
     """
+    spark = docs.sparkSession
+    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prints = _Fingerprints(fingerprint_bits, owners)
     texts = docs.select(F.col(text_col).cast("binary").alias("text"), F.length(text_col).alias("chars"), F.col(id_col).cast("long").alias("id"))
-    bitmap, rows = _repeated_fingerprints(texts.select("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-    marked = checkpointed(map_arrow(texts, _Mark(shared), "row long, id long, chars long, text_sha256 string, suspect binary"))
-    shared.unpersist()
+    # A task's rows share a bucket, so the answers can come back to them without moving any text.
+    sent = scratch_tables(spark).keep_bucketed(map_arrow(texts, _Send(prints), _SENT), owners, "sender")
+    messages = sent.where("messages IS NOT NULL").select("sender", F.explode("messages").alias("m")).select("sender", "m.*")
+    answers = messages.repartition(owners, "owner").mapInArrow(_Own(prints), "sender int, first int, bitmap binary")
+    bitmaps = answers.groupBy("sender").agg(F.expr("listagg(bitmap) WITHIN GROUP (ORDER BY first)").alias("bitmap"))
+    answered = sent.join(bitmaps.hint("shuffle_hash"), "sender")
+    byte = F.conv(F.hex(F.substring("bitmap", (F.col("slot") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    suspect = F.col("again") | (F.getbit(byte, 7 - F.col("slot") % 8) == 1)
 
     first = F.min(F.struct((-F.col("chars")).alias("longest"), F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
-    compared = marked.where("suspect IS NOT NULL").groupBy("suspect").agg(F.count("*").alias("group_size"), first, F.first("text_sha256").alias("text_sha256"))
+    compared = answered.where(suspect).groupBy("text").agg(F.count("*").alias("group_size"), first, F.first("digest").alias("digest"))
     groups = checkpointed(
-        compared.where("group_size > 1").select("text_sha256", "group_size", F.col("first.id").alias("keep_id"), F.col("first.row").alias("keep_row"))
+        compared.where("group_size > 1").select("digest", "group_size", F.col("first.id").alias("keep_id"), F.col("first.row").alias("keep_row"))
     )
-    large = F.broadcast(groups.where(F.col("group_size") > LARGE_SHARE * rows))
-    small = groups.where(F.col("group_size") <= LARGE_SHARE * rows)
-
-    columns = ("row", "id", "text_sha256")
-    suspects = marked.where("suspect IS NOT NULL").select(*columns)
-    single = marked.where("suspect IS NULL").select(*columns, *(F.lit(None).cast("long").alias(c) for c in ("group_size", "keep_id", "keep_row")))
-    in_small = suspects.join(large, "text_sha256", "left_anti").join(small, "text_sha256", "left")
-    joined = single.unionByName(suspects.join(large, "text_sha256")).unionByName(in_small)
-    alone = F.col("keep_row").isNull()
+    large_from = LARGE_SHARE * sent.count()
+    large, small = F.broadcast(groups.where(F.col("group_size") > large_from)), groups.where(F.col("group_size") <= large_from)
+
+    rows = answered.select("row", "id", "digest", suspect.alias("suspect"))
+    suspects = rows.where("suspect")
+    alone = rows.where("NOT suspect").select("*", *(F.lit(None).cast("long").alias(c) for c in ("group_size", "keep_id", "keep_row")))
+    in_small = suspects.join(large, "digest", "left_anti").join(small, "digest", "left")
+    joined = alone.unionByName(suspects.join(large, "digest")).unionByName(in_small)
+    single = F.col("keep_row").isNull()
     return joined.select(
         F.col("id").alias(id_col),
-        F.when(alone, F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.when(single, F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (alone | (F.col("row") == F.col("keep_row"))).alias("kept"),
-        "text_sha256",
+        (single | (F.col("row") == F.col("keep_row"))).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
@@ -73,111 +79,77 @@ def without_white_space(text: bytes | None) -> bytes:
     return (text or b"").translate(None, WHITE_SPACE)
 
 
-def fingerprints(texts: list[bytes | None]) -> np.ndarray:
-    hashes = (xxhash.xxh3_64_intdigest(without_white_space(t)) for t in texts)
-    return (np.fromiter(hashes, np.uint64, len(texts)) >> np.uint64(64 - FINGERPRINT_BITS)).astype(np.int64)
-
+class _Fingerprints:
+    """The leading bits of digests, and which owner has which range of them."""
 
-def _repeated_fingerprints(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """The bitmap of fingerprints that occur more than once, by their leading bits, and the number of rows."""
-    spark = texts.sparkSession
-    owner_bits = (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-    sent = checkpointed(texts.mapInArrow(_Send(owner_bits), "owner int, rows long, count int, unary binary, rest binary, again binary"))
-    rows = sent.agg(F.sum("rows")).first()[0] or 0
-    bits = min(MOST_BITS, 1 << max(owner_bits + 3, (BITS_PER_ROW * rows).bit_length()))
-    answers = sent.repartition("owner").sortWithinPartitions("owner").mapInArrow(_Own(owner_bits, bits), "owner int, bitmap binary")
-    bitmap = np.zeros(bits // 8, np.uint8)
-    part = len(bitmap) >> owner_bits
-    for owner, answer in answers.collect():
-        bitmap[owner * part : (owner + 1) * part] = np.frombuffer(answer, np.uint8)
-    return bitmap, rows
+    def __init__(self, bits: int, owners: int):
+        self.bits, self.owners = bits, owners
 
+    def of(self, digests: list[bytes]) -> np.ndarray:
+        return (np.frombuffer(b"".join(digests), ">u8")[::4] >> np.uint64(64 - self.bits)).astype(np.int64)
 
-def _range(owner: int, owner_bits: int) -> tuple[int, int]:
-    size = 1 << (FINGERPRINT_BITS - owner_bits)
-    return owner * size, (owner + 1) * size
+    def bounds(self, owner: int) -> tuple[int, int]:
+        """The least fingerprint of ``owner`` and of the next one."""
+        return -(-(owner << self.bits) // self.owners), -(-((owner + 1) << self.bits) // self.owners)
 
 
 class _Send:
-    """Per task: distinct fingerprints in coded runs, one for each owner; ``again`` marks repeated ones."""
-
-    def __init__(self, owner_bits: int):
-        self.owner_bits = owner_bits
-
-    def __call__(self, batches):
-        waiting, size = [], 0
-        for batch in batches:
-            waiting.append(fingerprints(batch.column("text").to_pylist()))
-            size += batch.num_rows
-            if size >= RUN_ROWS:
-                yield self.run(waiting)
-                waiting, size = [], 0
-        if size:
-            yield self.run(waiting)
-
-    def run(self, waiting: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(waiting), return_counts=True)
-        owners, begins = np.unique(values >> (FINGERPRINT_BITS - self.owner_bits), return_index=True)
-        rows = []
-        for owner, start, stop in zip(owners.tolist(), begins.tolist(), [*begins[1:].tolist(), len(values)]):
-            unary, rest = golomb.encode(values[start:stop], *_range(owner, self.owner_bits))
-            again = np.packbits(counts[start:stop] > 1).tobytes()
-            rows.append((owner, int(counts[start:stop].sum()), stop - start, unary, rest, again))
-        kinds = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
-        arrays = [pa.array(column, type=kind) for column, kind in zip(zip(*rows), kinds)]
-        return pa.RecordBatch.from_arrays(arrays, names=["owner", "rows", "count", "unary", "rest", "again"])
-
-
-class _Own:
-    """Per owner, whose runs arrive one after the other: its part of the bitmap."""
-
-    def __init__(self, owner_bits: int, bits: int):
-        self.owner_bits, self.bits = owner_bits, bits
-
-    def __call__(self, batches):
-        owner, values, again = None, [], []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["owner"] != owner:
-                    yield from self.answer(owner, values, again)
-                    owner, values, again = row["owner"], [], []
-                values.append(golomb.decode(row["count"], row["unary"], row["rest"], *_range(owner, self.owner_bits)))
-                again.append(np.unpackbits(np.frombuffer(row["again"], np.uint8))[: row["count"]].astype(bool))
-        yield from self.answer(owner, values, again)
-
-    def answer(self, owner, values, again):
-        if owner is None:
-            return
-        every = np.concatenate(values)
-        distinct, counts = np.unique(every, return_counts=True)
-        repeated = np.concatenate([distinct[counts > 1], every[np.concatenate(again)]])
-        marks = np.zeros(self.bits >> self.owner_bits, np.uint8)
-        marks[(repeated - _range(owner, self.owner_bits)[0]) >> (FINGERPRINT_BITS + 1 - self.bits.bit_length())] = 1
-        yield pa.RecordBatch.from_arrays([pa.array([owner], pa.int32()), pa.array([np.packbits(marks).tobytes()])], names=["owner", "bitmap"])
-
+    """Per task: all texts with their digests, and for every slice of them one message to each owner."""
 
-class _Mark:
-    """Per task: digests of all texts, and the bytes of those whose fingerprint may occur again."""
-
-    def __init__(self, bitmap):
-        self.bitmap = bitmap
+    def __init__(self, prints: _Fingerprints):
+        self.prints = prints
 
     def __call__(self):
-        bitmap, number = self.bitmap.value, TaskContext.get().partitionId() << 33
-        shift = FINGERPRINT_BITS + 1 - (8 * len(bitmap)).bit_length()
+        sender = TaskContext.get().partitionId()
+        bounds = np.array([self.prints.bounds(owner)[0] for owner in range(self.prints.owners)])
+        rows = filled = 0
 
         def work(batch):
-            nonlocal number
+            nonlocal rows, filled
             texts = [without_white_space(t) for t in batch.column("text").to_pylist()]
-            slots = fingerprints(texts) >> shift
-            marked = (bitmap[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1
+            digests = [hashlib.sha256(t).digest() for t in texts]
+            values, place, counts = np.unique(self.prints.of(digests), return_inverse=True, return_counts=True)
+            owner_of = np.searchsorted(bounds, values, "right") - 1
+            owners, begins = np.unique(owner_of, return_index=True)
+            sizes = np.diff([*begins, len(values)])
+            # Each message's part of the sender's bitmap begins with a new byte.
+            firsts = filled + np.cumsum([0, *(sizes + 7) // 8])
+            slots = np.arange(len(values)) + np.repeat(8 * firsts[:-1] - begins, sizes)
+            messages = []
+            for owner, begin, size, first in zip(owners.tolist(), begins.tolist(), sizes.tolist(), firsts.tolist()):
+                unary, rest = golomb.encode(values[begin : begin + size], *self.prints.bounds(owner))
+                messages.append({"owner": owner, "first": first, "count": size, "unary": unary, "rest": rest})
             yield {
-                "row": pa.array(np.arange(number, number + len(texts))),
+                "sender": np.full(len(texts), sender),
+                "row": (sender << 33) + rows + np.arange(len(texts)),
                 "id": batch.column("id"),
                 "chars": pc.fill_null(batch.column("chars"), 0).cast(pa.int64()),
-                "text_sha256": [hashlib.sha256(t).hexdigest() for t in texts],
-                "suspect": [t if m else None for t, m in zip(texts, marked.tolist())],
+                "digest": digests,
+                "text": texts,
+                "slot": slots[place],
+                "again": counts[place] > 1,
+                "messages": [messages, *[None] * (len(texts) - 1)],
             }
-            number += len(texts)
+            rows, filled = rows + len(texts), int(firsts[-1])
 
         return work
+
+
+class _Own:
+    """Per task: a bitmap for each message, of the fingerprints that another message holds too."""
+
+    def __init__(self, prints: _Fingerprints):
+        self.prints = prints
+
+    def __call__(self, batches):
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
+            return
+        messages = pa.Table.from_batches(batches)
+        columns = (messages.column(c).to_pylist() for c in ("owner", "count", "unary", "rest"))
+        values = [golomb.decode(count, unary, rest, *self.prints.bounds(owner)) for owner, count, unary, rest in zip(*columns)]
+        _, place, counts = np.unique(np.concatenate(values), return_inverse=True, return_counts=True)
+        marks = np.split(counts[place] > 1, np.cumsum([*map(len, values)])[:-1])
+        bitmaps = pa.array([np.packbits(m).tobytes() for m in marks], pa.binary())
+        sender, first = (messages.column(c).combine_chunks() for c in ("sender", "first"))
+        yield pa.RecordBatch.from_arrays([sender, first, bitmaps], names=["sender", "first", "bitmap"])

@@ -15,6 +15,7 @@ from operator import itemgetter
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +23,9 @@ from lendscope.llm.shingles import PLAIN_ASCII
 from lendscope.llm.tables import map_arrow
 from lendscope.plans.reuse import checkpointed
 
-#: Items are ranked for together up to this many characters; each further group reads the documents again.
-GROUP_CHARS = 8 << 20
+#: Items share an automaton up to this many bytes of text, which bounds the broadcast to about 100 MB; each further
+#: group of items reads the documents again.
+GROUP_BYTES = 2 << 20
 _BATCH_DOCS = 256
 
 
@@ -53,7 +55,9 @@ def rank_documents(
         terms = _ItemTerms(group)
         if not terms.terms:
             continue
-        counted = checkpointed(map_arrow(texts, _Count(terms.terms), "id long, size long, terms binary, counts binary"))
+        automaton = spark.sparkContext.broadcast(guarded_automaton(terms.terms))
+        counted = checkpointed(map_arrow(texts, _Count(automaton), "id long, size long, terms binary, counts binary"))
+        automaton.unpersist()
         holders, total = counted.where("size > 0").agg(F.count("*"), F.sum("size")).first()
         if not holders:
             continue
@@ -72,11 +76,21 @@ def plain_terms(text: bytes | None) -> bytes:
     return b" " + (text or b"").translate(PLAIN_ASCII) + b" "
 
 
+def guarded_automaton(terms: list[bytes]) -> ahocorasick.Automaton:
+    """Finds the numbers of whole terms in the text that ``plain_terms`` makes."""
+    automaton = ahocorasick.Automaton()
+    for number, term in enumerate(terms):
+        # Every byte is one character, so that the automaton works on UTF-8 as it is.
+        automaton.add_word(f" {term.decode('latin-1')} ", number)
+    automaton.make_automaton()
+    return automaton
+
+
 def _groups(items: DataFrame) -> Iterator[dict[int, set[bytes]]]:
     """The terms of each item, for groups of items of a bounded size; rows of one item follow each other."""
     group, size = {}, 0
     for item, text in items.toLocalIterator():
-        if size >= GROUP_CHARS and item not in group:
+        if size >= GROUP_BYTES and item not in group:
             yield group
             group, size = {}, 0
         group.setdefault(item, set()).update(plain_terms(text).split())
@@ -100,15 +114,11 @@ class _ItemTerms:
 class _Count:
     """Per task: number of terms of each document, and how often it holds each term of the items."""
 
-    def __init__(self, terms: list[bytes]):
-        self.terms = terms
+    def __init__(self, automaton: Broadcast):
+        self.automaton = automaton
 
     def __call__(self):
-        automaton = ahocorasick.Automaton()
-        for number, term in enumerate(self.terms):
-            # Every byte is one character, so that the automaton works on UTF-8 as it is.
-            automaton.add_word(f" {term.decode('latin-1')} ", number)
-        automaton.make_automaton()
+        automaton = self.automaton.value
 
         def work(batch):
             sizes, terms, counts = [], [], []

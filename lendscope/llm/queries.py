@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm import decontamination, html_extraction, near_dedup, packing, sharding, token_counts, token_files, toxicity, vector_search
+from lendscope.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    lexical_ranking,
+    near_dedup,
+    packing,
+    sharding,
+    token_alignment,
+    token_counts,
+    token_files,
+    toxicity,
+    vector_search,
+)
 from lendscope.llm.tables import read_corpus_table
 from lendscope.llm.tokens import tokenizer_path
 from lendscope.plans.outputs import new_output_dir
@@ -81,3 +94,22 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, tables_dir, "pages")
     model = html_extraction.train_extraction(spark)
     return html_extraction.extract_main_text(pages, model).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def tokenizer_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    aligned = token_alignment.align_tokenizers(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by the terms they hold."""
+    docs, items = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return lexical_ranking.rank_documents(docs, items, k=50)
+
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the group of documents with the same text, white space aside, and whether it stays."""
+    return exact_dedup.exact_duplicates(read_corpus_table(spark, tables_dir, "documents"))

@@ -99,9 +99,10 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenizer_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer line up in every document."""
     docs = read_corpus_table(spark, tables_dir, "documents")
-    aligned = token_alignment.align_tokenizers(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
-    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256"))
+    aligned = token_alignment.align_tokenizers(
+        docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"), digests=True
+    )
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
 
 
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:

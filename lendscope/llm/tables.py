@@ -25,7 +25,9 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> I
             yield batch.slice(start, step)
 
 
-def map_arrow(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], Iterable[dict]]], schema: str) -> DataFrame:
+def map_arrow(
+    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], Iterable[dict]]], schema: str, slice_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Run ``make()`` once per task and its result on every slice of rows.
 
     The function returns dictionaries of column name to Arrow array (or list), one per output batch.
@@ -35,7 +37,7 @@ def map_arrow(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], Itera
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
-        for part in slices(batches):
+        for part in slices(batches, slice_bytes):
             for out in work(part):
                 arrays = [
                     out[n] if isinstance(out[n], pa.Array) and out[n].type == t else pa.array(out[n], type=t)

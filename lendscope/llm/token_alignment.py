@@ -2,15 +2,15 @@
 
 The spans that both libraries report give the coarse cuts. Where a span doesn't say which bytes a token has, as
 inside a character of several bytes or for tokens of single bytes, the token's own decoded bytes
-do. Words are encoded apart, and each distinct one is aligned once while it is remembered.
+do. No token crosses from a word into the space behind it, so a text's alignment is that of its words one after the
+other, and each distinct word is aligned once while it is remembered.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-from array import array
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,14 +23,19 @@ from lendscope.plans.reuse import checkpointed
 
 #: Distinct id pairs that are sent to the tasks at once (32 MB); each further part reads the links again.
 PART_PAIRS = 1 << 21
-REMEMBERED = 250_000
+REMEMBERED = 200_000
+#: Words that are encoded in one call, and the bytes of text that a task works on at once.
+WORDS_AT_ONCE = 2_000
+SLICE_BYTES = 2 << 20
 #: Neither tokenizer has a token that goes on from a word into the space or line end behind it.
 _CUTS = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
 #: Other white space can join the spaces around it to one token; such texts are encoded in one piece.
 _UNUSUAL = re.compile(r"[^\S \n]|[᠎​-‍⁠﻿]")
 
 
-def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def align_tokenizers(
+    docs: DataFrame, byte_tokenizer: str, piece_model: str, id_col: str = "doc_id", text_col: str = "text", digests: bool = False
+) -> DataFrame:
     """How the tokens of two tokenizers line up in every text; one row per row of ``docs``.
 
     A's tokens (``byte_tokenizer``, a file of the tokenizers library) cover a space and the text; so do B's
@@ -40,15 +45,17 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_
     Columns: ``id_col``, n_a, n_b, n_groups, groups (``a1,a2|b1;a3|b2,b3``), n_links, count_sum (over the text's
     links, how often all texts link the same two ids) and n_best (links whose ids are linked as often as B's id is
     with any). Null and empty texts, and texts that either tokenizer does not keep byte for byte,
-    have no tokens.
+    have no tokens. The groups take several times the room of the text; ``digests`` gives their SHA-256 instead
+    (empty without tokens).
     """
     pieces = SentencePieceProcessor(model_file=piece_model).get_piece_size()
     kind = "<u4" if text_encoder(byte_tokenizer).tokenizer.get_vocab_size() * pieces < 1 << 32 else "<u8"
     aligned = checkpointed(
         map_arrow(
             docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
-            _Align(byte_tokenizer, piece_model, kind),
+            _Align((byte_tokenizer, piece_model, kind), digests),
             "id long, n_a long, n_b long, n_groups long, groups string, links binary",
+            SLICE_BYTES,
         )
     )
     pairs = map_arrow(aligned.select("links"), _CountPairs(kind), "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
@@ -81,17 +88,22 @@ def _parts(counts: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return parts
 
 
-def byte_ends(spans: list[tuple[int, int]], sizes: list[int]) -> list[int]:
+def byte_ends(starts: np.ndarray, stops: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Where each token ends, from spans in bytes and the tokens' own sizes.
 
     A span counts if it isn't empty and the next one begins where it ends. The others belong to
     tokens that share a character, and end as many bytes after the token before as they hold.
     """
-    ends, at = [], 0
-    for (start, end), (following, _), size in zip(spans, [*spans[1:], (spans[-1][1], 0)] if spans else [], sizes):
-        at = end if start < end == following else at + size
-        ends.append(at)
-    return ends
+    clear = (starts < stops) & (stops == np.append(starts[1:], stops[-1:]))
+    last_clear = np.maximum.accumulate(np.where(clear, np.arange(len(clear)), -1))
+    through = np.cumsum(sizes)
+    return through + np.where(last_clear >= 0, stops[last_clear] - through[last_clear], 0)
+
+
+def byte_places(text: str) -> np.ndarray:
+    """The byte at which each character of a text begins in UTF-8, and the number of bytes."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return np.concatenate([[0], np.cumsum(1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000))])
 
 
 class TokenizerPair:
@@ -99,69 +111,82 @@ class TokenizerPair:
 
     def __init__(self, byte_tokenizer: str, piece_model: str, kind: str):
         encoder = text_encoder(byte_tokenizer)
-        self.a, self.b = encoder.tokenizer, SentencePieceProcessor(model_file=piece_model)
+        self.a, self.b, self.kind = encoder.tokenizer, SentencePieceProcessor(model_file=piece_model), kind
         byte_of = {shown: value for value, shown in printable_bytes().items()}
-        self.a_bytes = {i: bytes(byte_of.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
+        self.a_bytes = [b""] * (1 + max(self.a.get_vocab().values()))
+        for token, i in self.a.get_vocab().items():
+            self.a_bytes[i] = bytes(byte_of.get(c, 0) for c in token)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
-        self.pieces, self.code = len(names), {"<u4": "I", "<u8": "Q"}[kind]
+        self.a_sizes, self.b_sizes = (np.fromiter(map(len, held), np.int64) for held in (self.a_bytes, self.b_bytes))
         by_words = not any("▁" in p.lstrip("▁") or "\n" in p for p in names)
         self.by_words = by_words and encoder.pattern is not None and not encoder.lower
         self.known: dict[str, tuple | None] = {}
 
-    def align(self, text: str | None) -> tuple[int, int, str, bytes]:
-        """Number of A's and of B's tokens, the groups as text and the links; all empty for a text without tokens."""
-        if not text:
-            return 0, 0, "", b""
-        text = " " + text
-        units = _CUTS(text) if self.by_words and not _UNUSUAL.search(text) else [text]
-        known, found = self.known, []
-        for unit in units:
-            try:
-                found.append(known[unit])
-            except KeyError:
-                found.append(self.remember(unit))
-        if None in found:
+    def align(self, texts: list[str | None]) -> list[tuple[int, int, str, bytes]]:
+        """Per text the number of A's and of B's tokens, the groups and the links; all empty for a text without tokens."""
+        cut = [self.units(" " + text) if text else [] for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        unknown = [*{unit for units in cut for unit in units}.difference(self.known)]
+        # White space at a text's end would join the next word's.
+        apart = [unit for unit in unknown if unit[-1] in " \n"]
+        joined = [unit for unit in unknown if unit[-1] not in " \n"]
+        found = dict(zip(apart, (self.learn([unit])[0] for unit in apart)))
+        for start in range(0, len(joined), WORDS_AT_ONCE):
+            part = joined[start : start + WORDS_AT_ONCE]
+            found.update(zip(part, self.learn(part)))
+        self.known.update(found)
+        aligned = [self.joined([*map(self.known.__getitem__, units)]) for units in cut]
+        for unit in found:
+            if len(unit) > 64:
+                del self.known[unit]
+        return aligned
+
+    def units(self, text: str) -> list[str]:
+        return _CUTS(text) if self.by_words and not _UNUSUAL.search(text) else [text]
+
+    def joined(self, found: list[tuple | None]) -> tuple[int, int, str, bytes]:
+        if not found or None in found:
             return 0, 0, "", b""
         n_a, n_b, groups, links = zip(*found)
         return sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
 
-    def remember(self, unit: str) -> tuple | None:
-        aligned = self.align_unit(unit)
-        if len(unit) <= 64:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[unit] = aligned
-        return aligned
-
-    def align_unit(self, unit: str) -> tuple | None:
-        """As ``align``, for a part of a text that begins with white space; None if a tokenizer changes its bytes."""
-        data = unit.encode()
-        encoded = self.a.encode(unit, add_special_tokens=False)
+    def learn(self, units: list[str]) -> list[tuple | None]:
+        """As ``align``, for parts of texts that begin with white space; None where a tokenizer changes the bytes."""
+        text = "".join(units)
+        data = text.encode()
+        encoded = self.a.encode(text, add_special_tokens=False)
         a = encoded.ids
         # B puts a space before everything: it stands for the one here, or is left out before a line end.
-        spaced = unit[0] == " "
-        b = self.b.encode(unit[spaced:], return_type="proto").pieces if len(unit) > 1 or not spaced else []
-        b = [(p.id, p.begin + spaced, p.end + spaced) for p in b][not spaced :] or [(self.b.piece_to_id("▁"), 0, 1)]
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i, _, _ in b]
-        if b"".join(a_parts) != data or b"".join(b_parts) != data:
-            return None
-        if len(data) == len(unit):
-            spans = encoded.offsets
-        else:
-            place = [0, *accumulate(len(c.encode()) for c in unit)]
-            spans = [(place[start], place[end]) for start, end in encoded.offsets]
-        a_ends, b_ends = byte_ends(spans, [*map(len, a_parts)]), byte_ends([s[1:] for s in b], [*map(len, b_parts)])
-        groups, links, i, first = [], [], 0, 0
-        at = {end: j for j, end in enumerate(b_ends)}
-        b = [p[0] for p in b]
-        for j, end in enumerate(a_ends):
-            last = at.get(end)
-            if last is not None:
-                groups.append(f"{','.join(map(str, a[i : j + 1]))}|{','.join(map(str, b[first : last + 1]))}")
-                links.append(a[j] * self.pieces + b[last])
-                i, first = j + 1, last + 1
-        return len(a), len(b), ";".join(groups), array(self.code, links).tobytes()
+        spaced = text[0] == " "
+        pieces = self.b.encode(text[spaced:], return_type="proto").pieces if len(text) > spaced else []
+        b = [(p.id, p.begin + spaced, p.end + spaced) for p in pieces][not spaced :] or [(self.b.piece_to_id("▁"), 0, 1)]
+        b, b_starts, b_stops = map(np.array, zip(*b))
+        whole = b"".join(map(self.a_bytes.__getitem__, a)) == data == b"".join(map(self.b_bytes.__getitem__, b.tolist()))
+        if not whole:
+            middle = len(units) // 2
+            return self.learn(units[:middle]) + self.learn(units[middle:]) if middle else [None]
+        spans = np.array(encoded.offsets)
+        if len(data) > len(text):
+            spans = byte_places(text)[spans]
+        ends = byte_ends(*spans.T, self.a_sizes[a])
+        common, last_a, last_b = np.intersect1d(ends, byte_ends(b_starts, b_stops, self.b_sizes[b]), assume_unique=True, return_indices=True)
+        links = (np.array(a)[last_a] * len(self.b_bytes) + b[last_b]).astype(self.kind).tobytes()
+        names_a, names_b, groups, i, j = [*map(str, a)], [*map(str, b.tolist())], [], 0, 0
+        to_a, to_b = (last_a + 1).tolist(), (last_b + 1).tolist()
+        for next_i, next_j in zip(to_a, to_b):
+            groups.append(f"{','.join(names_a[i:next_i])}|{','.join(names_b[j:next_j])}")
+            i, j = next_i, next_j
+        size, found, first, i, j = np.dtype(self.kind).itemsize, [], 0, 0, 0
+        unit_ends = np.cumsum([*map(len, units)])
+        if len(data) > len(text):
+            unit_ends = byte_places(text)[unit_ends]
+        for last in np.searchsorted(common, unit_ends).tolist():
+            next_i, next_j = to_a[last], to_b[last]
+            found.append((next_i - i, next_j - j, ";".join(groups[first : last + 1]), links[size * first : size * (last + 1)]))
+            first, i, j = last + 1, next_i, next_j
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -171,14 +196,16 @@ def _tokenizer_pair(byte_tokenizer: str, piece_model: str, kind: str) -> Tokeniz
 
 
 class _Align:
-    def __init__(self, byte_tokenizer: str, piece_model: str, kind: str):
-        self.files = byte_tokenizer, piece_model, kind
+    def __init__(self, files: tuple[str, str, str], digests: bool):
+        self.files, self.digests = files, digests
 
     def __call__(self):
         pair, size = _tokenizer_pair(*self.files), np.dtype(self.files[2]).itemsize
 
         def work(batch):
-            n_a, n_b, groups, links = zip(*map(pair.align, batch.column("text").to_pylist()))
+            n_a, n_b, groups, links = zip(*pair.align(batch.column("text").to_pylist()))
+            if self.digests:
+                groups = [g and hashlib.sha256(g.encode()).hexdigest() for g in groups]
             yield {
                 "id": batch.column("id"), "n_a": n_a, "n_b": n_b, "n_groups": [len(x) // size for x in links], "groups": groups, "links": links,
             }

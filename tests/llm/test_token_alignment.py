@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -80,8 +82,17 @@ def test_rows_equal_aligning_whole_texts(spark, small_dir, monkeypatch, part_pai
 
 def test_bytes_decide_where_spans_do_not():
     """Two tokens share a character of three bytes; both report its whole span."""
-    assert byte_ends([(0, 1), (1, 4), (1, 4), (4, 5)], [1, 2, 1, 1]) == [1, 3, 4, 5]
-    assert byte_ends([], []) == []
+    starts, stops = np.array([[0, 1], [1, 4], [1, 4], [4, 5]]).T
+    assert byte_ends(starts, stops, np.array([1, 2, 1, 1])).tolist() == [1, 3, 4, 5]
+
+
+def test_digests_of_the_groups(spark):
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(TEXTS)], DOCS)
+    whole = {r["doc_id"]: r["groups"] for r in align_tokenizers(docs, *files).collect()}
+    for row in align_tokenizers(docs, *files, digests=True).collect():
+        text = whole[row["doc_id"]]
+        assert row["groups"] == (hashlib.sha256(text.encode()).hexdigest() if text else "")
 
 
 def test_empty_table(spark):

@@ -8,6 +8,7 @@ other, and each distinct word is aligned once while it is remembered.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import re
 from functools import lru_cache
@@ -118,6 +119,7 @@ class TokenizerPair:
             self.a_bytes[i] = bytes(byte_of.get(c, 0) for c in token)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        self.names = [*map(str, range(max(len(self.a_bytes), len(names))))]
         self.a_sizes, self.b_sizes = (np.fromiter(map(len, held), np.int64) for held in (self.a_bytes, self.b_bytes))
         by_words = not any("▁" in p.lstrip("▁") or "\n" in p for p in names)
         self.by_words = by_words and encoder.pattern is not None and not encoder.lower
@@ -126,9 +128,11 @@ class TokenizerPair:
     def align(self, texts: list[str | None]) -> list[tuple[int, int, str, bytes]]:
         """Per text the number of A's and of B's tokens, the groups and the links; all empty for a text without tokens."""
         cut = [self.units(" " + text) if text else [] for text in texts]
+        used = {unit for units in cut for unit in units}
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        unknown = [*{unit for units in cut for unit in units}.difference(self.known)]
+            # Words that come again at this moment are likely to come later too.
+            self.known = {unit: self.known[unit] for unit in used & self.known.keys()}
+        unknown = [*used.difference(self.known)]
         # White space at a text's end would join the next word's.
         apart = [unit for unit in unknown if unit[-1] in " \n"]
         joined = [unit for unit in unknown if unit[-1] not in " \n"]
@@ -173,10 +177,12 @@ class TokenizerPair:
         ends = byte_ends(*spans.T, self.a_sizes[a])
         common, last_a, last_b = np.intersect1d(ends, byte_ends(b_starts, b_stops, self.b_sizes[b]), assume_unique=True, return_indices=True)
         links = (np.array(a)[last_a] * len(self.b_bytes) + b[last_b]).astype(self.kind).tobytes()
-        names_a, names_b, groups, i, j = [*map(str, a)], [*map(str, b.tolist())], [], 0, 0
+        names_a, names_b, groups, i, j = [*map(self.names.__getitem__, a)], [*map(self.names.__getitem__, b.tolist())], [], 0, 0
         to_a, to_b = (last_a + 1).tolist(), (last_b + 1).tolist()
         for next_i, next_j in zip(to_a, to_b):
-            groups.append(f"{','.join(names_a[i:next_i])}|{','.join(names_b[j:next_j])}")
+            from_a = names_a[i] if next_i == i + 1 else ",".join(names_a[i:next_i])
+            from_b = names_b[j] if next_j == j + 1 else ",".join(names_b[j:next_j])
+            groups.append(f"{from_a}|{from_b}")
             i, j = next_i, next_j
         size, found, first, i, j = np.dtype(self.kind).itemsize, [], 0, 0, 0
         unit_ends = np.cumsum([*map(len, units)])
@@ -203,7 +209,12 @@ class _Align:
         pair, size = _tokenizer_pair(*self.files), np.dtype(self.files[2]).itemsize
 
         def work(batch):
-            n_a, n_b, groups, links = zip(*pair.align(batch.column("text").to_pylist()))
+            # The remembered words hold no cycles, and the collector would search all of them again and again.
+            gc.disable()
+            try:
+                n_a, n_b, groups, links = zip(*pair.align(batch.column("text").to_pylist()))
+            finally:
+                gc.enable()
             if self.digests:
                 groups = [g and hashlib.sha256(g.encode()).hexdigest() for g in groups]
             yield {

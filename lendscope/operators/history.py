@@ -86,6 +86,33 @@ def vintage_default_curves(current: DataFrame, outcomes: DataFrame) -> DataFrame
     )
 
 
+def default_survival_curves(current: DataFrame, outcomes: DataFrame, grade: Column) -> DataFrame:
+    """Per grade, the share of loans that has not defaulted by each age, loans still under observation included.
+
+    A loan leaves the count when it defaults for the first time, or at its last message. Loans are counted per
+    grade and age before any window runs, so the windows see one row per month of age.
+    """
+    serviced = outcomes.groupBy(LOAN_ID).agg(
+        utc_month(F.max("observed_at")).alias("_last_month"),
+        utc_month(F.min(F.when(F.col("loan_status") == 1, F.col("observed_at")))).alias("_default_month"),
+    )
+    loans = current.select(LOAN_ID, grade.alias("loan_grade"), utc_month(APPLICATION_TS).alias("_start")).join(serviced, LOAN_ID)
+    left = F.coalesce("_default_month", "_last_month")
+    counts = loans.groupBy("loan_grade", F.greatest(months_from(F.col("_start"), left), F.lit(0)).alias("months_on_book")).agg(
+        F.count("*").alias("_leaving"), F.count("_default_month").alias("new_defaults")
+    )
+    ages = counts.groupBy("loan_grade").agg(F.max("months_on_book").alias("_oldest")).select(
+        "loan_grade", F.explode(F.sequence(F.lit(0).cast("bigint"), "_oldest")).alias("months_on_book")
+    )
+    of_grade = Window.partitionBy("loan_grade").orderBy("months_on_book")
+    observed = ages.join(counts, ["loan_grade", "months_on_book"], "left").na.fill(0, ["_leaving", "new_defaults"])
+    at_risk = observed.withColumn("loans_at_risk", F.sum("_leaving").over(of_grade.rowsBetween(0, Window.unboundedFollowing)))
+    surviving = F.product(1 - F.col("new_defaults") / F.col("loans_at_risk")).over(of_grade)
+    return at_risk.select("loan_grade", "months_on_book", "loans_at_risk", "new_defaults", surviving.alias("survival_rate")).orderBy(
+        "loan_grade", "months_on_book"
+    )
+
+
 def default_rate_as_known(book: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The book's default rate at each month's end, from what had arrived by then.
 

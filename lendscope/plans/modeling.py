@@ -6,11 +6,13 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.columns import APPLICATION_TS, LOAN_ID, TARGET
 from lendscope.operators import evaluation, model
+from lendscope.operators.calibration import fit_calibration
 from lendscope.operators.monitoring import utc_month
 from lendscope.operators.split import stratified_split
 from lendscope.plans.reuse import identity
@@ -50,6 +52,10 @@ class ModelPlan:
     def scored_test(self) -> DataFrame:
         return self.scored_split.where(F.col("split") == "test")
 
+    @cached_property
+    def calibration(self) -> IsotonicRegressionModel:
+        return fit_calibration(self.scored_test)
+
     @cached_property
     def roc_auc(self) -> float | None:
         return evaluation.exact_roc_auc(self.scored_test)

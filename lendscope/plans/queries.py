@@ -10,8 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.columns import APPLICATION_TS, BOOK_COLUMNS, CATEGORY_FIELDS, LOAN_FIELDS, LOAN_ID, RECEIVED_AT, SEGMENT_ADDED
-from lendscope.operators import cleaning, evaluation, history, profiling, review, summaries
+from lendscope.columns import APPLICATION_TS, BOOK_COLUMNS, CATEGORY_FIELDS, LOAN_FIELDS, LOAN_ID, ORIGINATOR, RECEIVED_AT
+from lendscope.operators import (
+    binning,
+    calibration,
+    cleaning,
+    drift,
+    evaluation,
+    history,
+    layout,
+    originators,
+    profiling,
+    record_history,
+    repeats,
+    review,
+    summaries,
+    traits,
+)
 from lendscope.operators import model as model_ops
 from lendscope.operators.versions import MERGED_STATUS_COLUMNS
 from lendscope.operators.versions import latest_loan_versions as latest_loan_versions_op
@@ -174,12 +189,9 @@ def monthly_default_rate_by_grade(spark: SparkSession, tables_dir: str) -> DataF
 # ---------------------------------------------------------------- segmentation
 
 
-SEGMENT_RESULT_COLUMNS = (LOAN_ID, "income_band", "age_band", "loan_amount_band", "interest_rate_band") + SEGMENT_ADDED
-
-
 def segment_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the segmented loans, two summaries and the review list; return the re-labelled bands and scorecard columns."""
-    return book_plan(spark, tables_dir).stage("segment").read("segment", "segmented_loans").select(*SEGMENT_RESULT_COLUMNS)
+    """Write the segmented loans, two summaries and the review list; return the loans as written."""
+    return book_plan(spark, tables_dir).stage("segment").read("segment", "segmented_loans")
 
 
 def _score_job(name: str):
@@ -282,10 +294,8 @@ def top_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all segmented loans with their scores; return probability, predicted flag, band and priority."""
-    return book_plan(spark, tables_dir).stage("model").read("model", "scored_loans").select(
-        LOAN_ID, "predicted_default_probability", "predicted_default_flag", "model_risk_band", "model_priority"
-    )
+    """Write all segmented loans with their scores, and return them as written."""
+    return book_plan(spark, tables_dir).stage("model").read("model", "scored_loans")
 
 
 def model_risk_band(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -600,3 +610,77 @@ def default_rate_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default rate at each month's end, from the records that had arrived by then."""
     plan = book_plan(spark, tables_dir)
     return history.default_rate_as_known(plan.book, plan.outcomes)
+
+
+def default_survival_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each grade's loans that has not defaulted by each age."""
+    from lendscope.streaming.jobs import grade_label
+
+    plan = book_plan(spark, tables_dir)
+    versions = latest_loan_versions_op(plan.book.select(LOAN_ID, RECEIVED_AT, APPLICATION_TS, "loan_grade"))
+    return history.default_survival_curves(versions, plan.outcomes, grade_label())
+
+
+def loan_record_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history of all loan records, with the last month's deliveries merged into the earlier ones."""
+    from lendscope.operators.monitoring import utc_month
+    from lendscope.plans.outputs import new_output_dir
+
+    plan, path = book_plan(spark, tables_dir), new_output_dir(spark, "record-history")
+    received = utc_month(RECEIVED_AT)
+    last_month = F.lit(plan.book.agg(F.max(received)).first()[0])
+    record_history.start_history(plan.book.where(received < last_month), path)
+    record_history.update_history(spark, plan.book.where(received >= last_month), path, plan.scratch.keep)
+    return spark.read.parquet(path).select(*record_history.INTERVAL_COLUMNS)
+
+
+def originator_rate_at_application(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan with its originator's default rate as known when the loan was applied for."""
+    plan = book_plan(spark, tables_dir)
+    versions = latest_loan_versions_op(plan.book.select(LOAN_ID, RECEIVED_AT, ORIGINATOR, APPLICATION_TS))
+    return originators.originator_rate_at_application(versions, plan.book, plan.outcomes)
+
+
+# ---------------------------------------------------------------- findings in the cleaned and scored book
+
+
+def suspected_repeat_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of loans that differ in one field at most and were applied for within 30 days."""
+    return repeats.suspected_repeats(cleaning.fill_unknown_categories(book_plan(spark, tables_dir).cleaning.normalized))
+
+
+def default_trait_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trait combinations that at least 1 % of the defaulted loans share."""
+    return traits.default_trait_combinations(book_plan(spark, tables_dir).segmented)
+
+
+def feature_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of each month's applications from the model's population, feature by feature."""
+    return drift.feature_drift_by_month(book_plan(spark, tables_dir).segmented)
+
+
+def scorecard_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value ranges of each numeric loan field that separate defaults best."""
+    plan = book_plan(spark, tables_dir)
+    return binning.scorecard_bins(plan.modeling.frame, plan.scratch.keep)
+
+
+def calibrated_default_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scored loan's probability at the level of actual default rates, by the calibration stored with the model."""
+    from lendscope.plans.run import load_calibration
+
+    run = book_plan(spark, tables_dir).stage("model")
+    split = ModelPlan(run.read("segment", "segmented_loans")).split.select(LOAN_ID, "split")
+    scored = run.read("model", "scored_loans").where(F.col(calibration.PREDICTED).isNotNull())
+    calibrated = calibration.calibrate(load_calibration(run), scored.select(LOAN_ID, "default_flag", calibration.PREDICTED))
+    return calibrated.join(split, LOAN_ID, "left").select(LOAN_ID, "split", "default_flag", calibration.PREDICTED, calibration.CALIBRATED)
+
+
+def clustered_scored_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the scored loans so that filters on probability, amount and application time read few files."""
+    from lendscope.plans.outputs import new_output_dir
+
+    path = new_output_dir(spark, "clustered-loans")
+    scored = book_plan(spark, tables_dir).stage("model").read("model", "scored_loans")
+    layout.write_clustered(scored, path, (calibration.PREDICTED, "loan_amnt", APPLICATION_TS))
+    return spark.read.parquet(path)

@@ -245,12 +245,7 @@ FROM (
 ORDER BY application_month, loan_grade"""
 )
 
-SEGMENT_LOANS_SQL = _with(
-    """SELECT loan_id, income_band, age_band, loan_amount_band, interest_rate_band, loan_grade_score,
-  home_ownership_score, loan_to_income_score, interest_rate_score, previous_default_score, employment_length_score,
-  credit_history_score, credit_risk_score, credit_risk_level, high_risk_borrower_flag, watchlist_flag, model_priority
-FROM segmented"""
-)
+SEGMENT_LOANS_SQL = _with("SELECT * FROM segmented")
 
 
 def _segment_column(col: str) -> str:
@@ -729,3 +724,94 @@ SELECT CAST(m AS DATE) AS as_of_month, count(*) AS known_loans, count(status) AS
   count(*) FILTER (WHERE status = 1) AS default_loans,
   CASE WHEN count(status) > 0 THEN count(*) FILTER (WHERE status = 1) / count(status) END AS default_rate
 FROM merged GROUP BY m ORDER BY m"""
+
+
+DEFAULT_SURVIVAL_CURVES_SQL = f"""WITH grades AS (
+  SELECT loan_id, CASE WHEN g IS NULL OR g IN {_MISSING} THEN 'UNKNOWN' ELSE g END AS loan_grade, month
+  FROM (SELECT loan_id, {_norm('loan_grade')} AS g, date_trunc('month', application_ts AT TIME ZONE 'UTC') AS month FROM loan_book
+        QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY received_at DESC) = 1)
+), loans AS (
+  SELECT loan_grade, any_value(defaulted IS NOT NULL) AS defaulted,
+    any_value(greatest(date_diff('month', month, date_trunc('month', coalesce(defaulted, last_seen))), 0)) AS age
+  FROM grades JOIN (
+    SELECT loan_id, max(observed_at) AT TIME ZONE 'UTC' AS last_seen, min(observed_at) FILTER (WHERE loan_status = 1) AT TIME ZONE 'UTC' AS defaulted
+    FROM loan_outcomes GROUP BY loan_id) USING (loan_id)
+  GROUP BY loan_id, loan_grade
+), ages AS (SELECT loan_grade, unnest(range(0, max(age) + 1)) AS months_on_book FROM loans GROUP BY loan_grade),
+counted AS (
+  SELECT a.loan_grade, months_on_book, count(*) AS loans_at_risk, count(*) FILTER (WHERE defaulted AND age = months_on_book) AS new_defaults
+  FROM ages a JOIN loans l ON a.loan_grade = l.loan_grade AND l.age >= months_on_book GROUP BY ALL
+)
+SELECT *, product(1 - new_defaults / loans_at_risk) OVER (PARTITION BY loan_grade ORDER BY months_on_book) AS survival_rate FROM counted"""
+
+_OTHER_FIELDS = ", ".join(["originator_code", "application_ts", _FIELDS])
+LOAN_RECORD_INTERVALS_SQL = f"""WITH records AS (
+  SELECT DISTINCT * REPLACE ({_nan('person_emp_length')} AS person_emp_length, {_nan('loan_int_rate')} AS loan_int_rate,
+    {_nan('loan_percent_income')} AS loan_percent_income) FROM loan_book
+), marked AS (
+  SELECT *, row({_OTHER_FIELDS}) IS DISTINCT FROM lag(row({_OTHER_FIELDS})) OVER (PARTITION BY loan_id ORDER BY received_at) AS changed FROM records
+)
+SELECT loan_id, row_number() OVER w AS version_no, received_at AT TIME ZONE 'UTC' AS valid_from,
+  lead(received_at) OVER w AT TIME ZONE 'UTC' AS valid_to, originator_code, application_ts AT TIME ZONE 'UTC' AS application_ts, {_FIELDS}
+FROM marked WHERE changed WINDOW w AS (PARTITION BY loan_id ORDER BY received_at)"""
+
+# For every loan, all others of its originator are looked up in the periods between arrivals.
+ORIGINATOR_RATE_AT_APPLICATION_SQL = """WITH arrivals AS (
+  SELECT loan_id, received_at FROM loan_book UNION SELECT loan_id, received_at FROM loan_outcomes
+), booked AS (
+  SELECT a.loan_id, a.received_at, arg_max({'o': originator_code, 's': loan_status}, b.received_at) AS r
+  FROM arrivals a JOIN loan_book b ON a.loan_id = b.loan_id AND b.received_at <= a.received_at GROUP BY ALL
+), observed AS (
+  SELECT a.loan_id, a.received_at, arg_max(loan_status, observed_at) AS status
+  FROM arrivals a JOIN loan_outcomes m ON a.loan_id = m.loan_id AND m.received_at <= a.received_at GROUP BY ALL
+), states AS (
+  SELECT b.loan_id, b.r.o AS originator_code, CASE WHEN o.loan_id IS NULL THEN b.r.s ELSE o.status END AS status, b.received_at AS begins,
+    lead(b.received_at) OVER (PARTITION BY b.loan_id ORDER BY b.received_at) AS ends
+  FROM booked b LEFT JOIN observed o ON b.loan_id = o.loan_id AND b.received_at = o.received_at
+), loans AS (
+  SELECT loan_id, originator_code, application_ts FROM loan_book QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY received_at DESC) = 1
+)
+SELECT l.loan_id, l.originator_code, l.application_ts AT TIME ZONE 'UTC' AS application_ts, count(s.loan_id) AS known_loans,
+  count(s.status) AS labelled_loans, count(*) FILTER (WHERE s.status = 1) AS default_loans,
+  CASE WHEN count(s.status) > 0 THEN count(*) FILTER (WHERE s.status = 1) / count(s.status) END AS originator_default_rate
+FROM loans l LEFT JOIN states s ON l.originator_code = s.originator_code AND l.loan_id <> s.loan_id
+  AND s.begins < l.application_ts AND (s.ends IS NULL OR s.ends >= l.application_ts)
+GROUP BY ALL"""
+
+_FIELD_NAMES = _FIELDS.split(", ")
+_DIFFERENCES = " + ".join(f"CAST(a.{c} IS DISTINCT FROM b.{c} AS INTEGER)" for c in _FIELD_NAMES)
+_UNTIDY = ("person_home_ownership", "loan_intent", "loan_grade", "cb_person_default_on_file")
+_TIDIED = ", ".join(f"CASE WHEN {c} IS NULL OR {c} IN {_MISSING} THEN 'UNKNOWN' ELSE {c} END AS {c}" for c in _UNTIDY)
+# All pairs within 30 days are compared field by field.
+SUSPECTED_REPEAT_APPLICATIONS_SQL = _with(
+    f"""SELECT least(a.loan_id, b.loan_id) AS loan_id, greatest(a.loan_id, b.loan_id) AS repeat_loan_id,
+  CASE {' '.join(f"WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}'" for c in _FIELD_NAMES)} END AS differing_field
+FROM (SELECT * REPLACE ({_TIDIED}) FROM normalized) a JOIN (SELECT * REPLACE ({_TIDIED}) FROM normalized) b
+  ON a.loan_id < b.loan_id AND {_DIFFERENCES} <= 1
+WHERE abs(epoch_us(a.application_ts) - epoch_us(b.application_ts)) <= 30 * 86400000000"""
+)
+
+_TRAITS = _UNTIDY + ("income_band", "age_band", "loan_amount_band", "interest_rate_band")
+DEFAULT_TRAIT_COMBINATIONS_SQL = _with(
+    f"""SELECT {', '.join(_TRAITS)}, {len(_TRAITS)} - bit_count(g) AS trait_count, total_loans, default_loans,
+  default_loans / total_loans AS default_rate, default_loans / total_loans / (SELECT avg(default_flag) FROM segmented) AS lift
+FROM (SELECT {', '.join(_TRAITS)}, grouping({', '.join(_TRAITS)}) AS g, count(*) AS total_loans, CAST(sum(default_flag) AS BIGINT) AS default_loans
+      FROM segmented WHERE default_flag IS NOT NULL GROUP BY CUBE ({', '.join(_TRAITS)}))
+WHERE bit_count(g) < {len(_TRAITS)} AND default_loans > 0 AND 100 * default_loans >= (SELECT sum(default_flag) FROM segmented)
+  AND {' AND '.join(f"({c} IS NOT NULL OR (g >> {len(_TRAITS) - 1 - i}) & 1 = 1)" for i, c in enumerate(_TRAITS))}"""
+)
+
+
+def _drift_of(feature: str) -> str:
+    """One feature's rows: shares at or below every value of either population, or shares of categories."""
+    rows = f"SELECT CAST(date_trunc('month', application_ts) AS DATE) AS m, {feature} AS v FROM segmented"
+    grid = f"(SELECT DISTINCT m FROM ({rows})) CROSS JOIN (SELECT DISTINCT {feature} AS x FROM segmented WHERE {feature} IS NOT NULL)"
+    same, total = ("<=", "max(abs(p - q))") if feature not in _CATEGORICAL else ("=", "sum(abs(p - q)) / 2")
+    return f"""SELECT m AS application_month, '{feature}' AS feature, coalesce(any_value(n), 0) AS loans, {total} AS distance
+FROM (SELECT g.m, g.x, s.n, (SELECT count(*) FROM ({rows}) r WHERE r.m = g.m AND r.v {same} g.x) / nullif(s.n, 0) AS p,
+        (SELECT count(*) FROM model_rows r WHERE r.{feature} {same} g.x) / nullif((SELECT count(*) FROM model_rows), 0) AS q
+      FROM (SELECT * FROM {grid}) g JOIN (SELECT m, count(v) AS n FROM ({rows}) GROUP BY m) s ON g.m = s.m)
+GROUP BY m"""
+
+
+FEATURE_DRIFT_BY_MONTH_SQL = _model_with(" UNION ALL ".join(_drift_of(c) for c in (*_NUMERIC, *_CATEGORICAL)))

@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.columns import BOOK_COLUMNS, LOAN_FIELDS
@@ -191,6 +192,8 @@ def _model_stage(run: RunFolder) -> None:
     segmented = run.read("segment", "segmented_loans")
     plan = ModelPlan(segmented, reuse=run.reuse)
     plan.model.write().overwrite().save(run.model_path(committed=False))
+    if not plan.scored_test.isEmpty():
+        plan.calibration.write().overwrite().save(run.path("model", "calibration"))
     run.write(plan.coefficients(), "model", "feature_coefficients", export_csv=True)
     run.write(plan.performance, "model", "performance_summary", export_csv=True)
     run.write(
@@ -276,6 +279,11 @@ def load_model(run: RunFolder) -> PipelineModel:
     return PipelineModel.load(run.model_path())
 
 
+def load_calibration(run: RunFolder) -> IsotonicRegressionModel:
+    """What turns the stored model's probabilities into actual default rates."""
+    return IsotonicRegressionModel.load(run.path("model", "calibration", committed=True))
+
+
 def score_with_stored_model(run: RunFolder, loans: DataFrame) -> DataFrame:
     """Clean, rate and score loan records by what an earlier run stored; nothing is measured or fitted on them."""
     fit = CleaningFit.stored(run.read("clean", "grade_medians"), run.read("clean", "medians_and_caps"))

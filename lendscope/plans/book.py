@@ -7,6 +7,7 @@ model is fitted once, however many reports are drawn from them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ class BookPlan:
         self.spark = spark
         self.tables_dir = tables_dir
         self.scratch = ScratchTables(spark)
+        self._outputs: dict = {}
 
     @cached_property
     def book(self) -> DataFrame:
@@ -76,20 +78,23 @@ class BookPlan:
     def scored(self) -> DataFrame:
         return self.modeling.score_portfolio()
 
+    def written(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The output table of that name, built and written on first use, as read back."""
+        path = self._outputs.get(table)
+        if path is None:
+            path = f"{new_output_dir(self.spark, 'tables')}/{table}"
+            build().write.parquet(path)
+            self._outputs[table] = path
+        return self.spark.read.parquet(path)
+
     @cached_property
     def run_dir(self) -> str:
         """The output folder of this plan's end-to-end run; a second call resumes it."""
         return new_output_dir(self.spark, "runs")
 
-    @cached_property
-    def merged_run_dir(self) -> str:
-        """As ``run_dir``, for the run that applies servicing outcomes."""
-        return new_output_dir(self.spark, "runs")
-
-    def stage(self, last: str, **options) -> RunFolder:
+    def stage(self, last: str) -> RunFolder:
         """The run's folder with all tables up to stage ``last`` written."""
-        folder = self.merged_run_dir if options.get("merge_outcomes") else self.run_dir
-        return run_workflow(self.spark, self.tables_dir, folder, stop_after=last, **options)
+        return run_workflow(self.spark, self.tables_dir, self.run_dir, stop_after=last)
 
 
 def table_files(spark: SparkSession, tables_dir: str) -> tuple:

@@ -28,7 +28,7 @@ from lendscope.operators import (
     traits,
 )
 from lendscope.operators import model as model_ops
-from lendscope.operators.versions import MERGED_STATUS_COLUMNS
+from lendscope.operators.versions import MERGED_STATUS_COLUMNS, apply_outcomes
 from lendscope.operators.versions import latest_loan_versions as latest_loan_versions_op
 from lendscope.operators.versions import orphan_outcomes as orphan_outcomes_op
 from lendscope.plans import segmentation
@@ -41,13 +41,15 @@ from lendscope.plans.modeling import ModelPlan, walk_forward
 
 def latest_loan_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current book, one record per loan: its newest delivery."""
-    return book_plan(spark, tables_dir).stage("current").read("current", "current_loans")
+    plan = book_plan(spark, tables_dir)
+    return plan.written("current_loans", lambda: plan.current)
 
 
 def merge_loan_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the book with each loan's latest servicing outcome, and the outcomes of unknown loans apart."""
-    run = book_plan(spark, tables_dir).stage("current", merge_outcomes=True)
-    return run.read("current", "current_loans").select(*MERGED_STATUS_COLUMNS)
+    plan = book_plan(spark, tables_dir)
+    plan.written("orphan_outcomes", lambda: orphan_outcomes_op(plan.book, plan.outcomes))
+    return plan.written("merged_loans", lambda: apply_outcomes(plan.current, plan.outcomes)).select(*MERGED_STATUS_COLUMNS)
 
 
 def orphan_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +129,8 @@ def risk_indicator_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_rejected_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current loans that cleaning removes, each with its reason."""
-    return book_plan(spark, tables_dir).stage("clean").read("clean", "quarantined_loans")
+    plan = book_plan(spark, tables_dir)
+    return plan.written("quarantined_loans", lambda: plan.cleaning.rejected)
 
 
 # ---------------------------------------------------------------- data checks
@@ -191,7 +194,12 @@ def monthly_default_rate_by_grade(spark: SparkSession, tables_dir: str) -> DataF
 
 def segment_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the segmented loans, two summaries and the review list; return the loans as written."""
-    return book_plan(spark, tables_dir).stage("segment").read("segment", "segmented_loans")
+    plan = book_plan(spark, tables_dir)
+    segmented = plan.written("segmented_loans", lambda: plan.segmented)
+    plan.written("portfolio_risk_summary", lambda: summaries.portfolio_risk_summary(segmented))
+    plan.written("risk_level_summary", lambda: summaries.risk_level_summary(segmented))
+    plan.written("high_risk_borrowers", lambda: segmentation.high_risk_borrowers(segmented))
+    return segmented
 
 
 def _score_job(name: str):
@@ -238,7 +246,8 @@ def watchlist_by_originator(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def high_risk_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the review list of High and Very High loans, riskiest first."""
-    written = book_plan(spark, tables_dir).stage("segment").read("segment", "high_risk_borrowers")
+    plan = book_plan(spark, tables_dir)
+    written = plan.written("high_risk_borrowers", lambda: segmentation.high_risk_borrowers(plan.segmented))
     return written.orderBy(*segmentation.riskiest_first()).select(
         LOAN_ID, "credit_risk_score", "credit_risk_level", "loan_amnt", "loan_int_rate", "model_priority"
     )
@@ -295,7 +304,8 @@ def top_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all segmented loans with their scores, and return them as written."""
-    return book_plan(spark, tables_dir).stage("model").read("model", "scored_loans")
+    plan = book_plan(spark, tables_dir)
+    return plan.written("scored_loans", lambda: plan.scored)
 
 
 def model_risk_band(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,7 +111,8 @@ class _Blocks:
         data = np.array(vectors, np.int64).reshape(len(ids), -1)
         points = data.astype(np.float64)
         points = np.hstack([points, np.zeros((len(ids), 1))]) if asked else lifted(points, self.longest)
-        pivots = self.pivots.get(data.shape[1], points[:1])
+        # Candidates and queries need the same pivots: the origin serves lengths that the sample lacks.
+        pivots = self.pivots.get(data.shape[1], np.zeros((1, data.shape[1] + 1)))
         row = {
             "dims": data.shape[1], "asked": asked, "block": name, "ids": ids, "rows": rows,
             "data": data.tobytes(), "distances": distances(points, pivots).tobytes(),

@@ -24,8 +24,9 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendscope.columns import BOOK_COLUMNS, LOAN_FIELDS
+from lendscope.columns import APPLICATION_TS, BOOK_COLUMNS, LOAN_FIELDS, LOAN_ID, ORIGINATOR, RECEIVED_AT
 from lendscope.operators import evaluation, profiling, review, summaries
 from lendscope.operators.model import score_loans
 from lendscope.operators.versions import apply_outcomes, latest_loan_versions, orphan_outcomes
@@ -33,7 +34,7 @@ from lendscope.plans.cleaning import CleaningFit, CleaningPlan
 from lendscope.plans.modeling import ModelPlan
 from lendscope.plans.reuse import ScratchTables
 from lendscope.plans.segmentation import high_risk_borrowers, segment_loans
-from lendscope.sources.csv_files import write_csv_with_bom
+from lendscope.sources.csv_files import read_loan_csv, write_csv_with_bom
 from lendscope.sources.tables import LOAN_CSV_LINES, LOAN_FILES, read_loan_book, read_loan_outcomes, read_table
 
 STAGES = ("current", "clean", "segment", "model", "report")
@@ -132,11 +133,21 @@ def _ingest_stage(run: RunFolder, tables_dir: str) -> None:
     run.commit("ingest", ["typed_loan_rows", "quarantined_lines", "file_reconciliation"])
 
 
-def _current_stage(run: RunFolder, tables_dir: str, merge_outcomes: bool, from_csv: bool) -> None:
+def csv_loans(spark: SparkSession, path: str) -> DataFrame:
+    """The loans of headed CSV files as records of a book. The files number none: each gets a number as it is read."""
+    absent = {ORIGINATOR: "string", APPLICATION_TS: "timestamp", RECEIVED_AT: "timestamp"}
+    return read_loan_csv(spark, path).select(
+        F.monotonically_increasing_id().alias(LOAN_ID), *[F.lit(None).cast(kind).alias(c) for c, kind in absent.items()], *LOAN_FIELDS
+    )
+
+
+def _current_stage(run: RunFolder, tables_dir: str, merge_outcomes: bool, from_csv: bool, csv_files: str | None) -> None:
     from lendscope.sources.csv_lines import delivered_loans
 
     spark = run.spark
-    if from_csv:
+    if csv_files:
+        book = current = csv_loans(spark, csv_files)
+    elif from_csv:
         book = current = delivered_loans(run.read("ingest", "typed_loan_rows"))
     else:
         book = read_loan_book(spark, tables_dir).select(*BOOK_COLUMNS)
@@ -248,16 +259,17 @@ def run_workflow(
     stop_after: str | None = None,
     ingest: bool = False,
     from_csv: bool = False,
+    csv_files: str | None = None,
 ) -> RunFolder:
     """Run every stage not yet committed in ``out_dir``; ``stop_after`` ends the run early.
 
     ``ingest`` also parses the delivered CSV lines; with ``from_csv`` the workflow
-    runs on their loans instead of the loan book.
+    runs on their loans instead of the loan book, and with ``csv_files`` on those of CSV files in that folder.
     """
-    if from_csv and merge_outcomes:
+    if (from_csv or csv_files) and merge_outcomes:
         raise ValueError("delivered CSV lines carry no loan number to merge outcomes by")
     run = RunFolder(spark, out_dir)
-    run.claim({"tables": tables_dir, "outcomes": str(merge_outcomes), "csv": str(from_csv)})
+    run.claim({"tables": csv_files or tables_dir, "outcomes": str(merge_outcomes), "csv": "files" if csv_files else str(from_csv)})
     if (ingest or from_csv or stop_after == "ingest") and not run.is_done("ingest"):
         run.begin("ingest")
         _ingest_stage(run, tables_dir)
@@ -267,7 +279,7 @@ def run_workflow(
         if not run.is_done(stage):
             run.begin(stage)
             if stage == "current":
-                _current_stage(run, tables_dir, merge_outcomes, from_csv)
+                _current_stage(run, tables_dir, merge_outcomes, from_csv, csv_files)
             else:
                 STAGE_FUNCTIONS[stage](run)
         if stage == stop_after:

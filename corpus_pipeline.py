@@ -17,7 +17,7 @@ from lendscope.llm.packing import pack_documents
 from lendscope.llm.tables import read_corpus_table
 from lendscope.llm.tokens import tokenizer_path
 from lendscope.llm.toxicity import drop_toxic
-from lendscope.plans.reuse import checkpointed
+from lendscope.plans.reuse import intermediates_removed, scratch_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,12 +49,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each one's rows are written before the next reads them."""
+    """Apply all stages to ``documents``; each one's rows are written before the next reads them.
+
+    What a stage stored on its way is removed then. The last stage's tables remain for as long as its result is read.
+    """
     docs = read_corpus_table(spark, tables_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = checkpointed(stage(spark, docs, tables_dir))
+        kept = scratch_tables(spark)
+        with intermediates_removed(spark):
+            docs = kept.keep(stage(spark, docs, tables_dir))
     return STAGES[-1][1](spark, docs, tables_dir)
 
 
 if __name__ == "__main__":
-    run(SparkSession.builder.getOrCreate(), sys.argv[1]).write.parquet(sys.argv[2])
+    session = SparkSession.builder.getOrCreate()
+    with intermediates_removed(session):
+        run(session, sys.argv[1]).write.parquet(sys.argv[2])

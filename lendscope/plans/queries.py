@@ -10,17 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.columns import APPLICATION_TS, BOOK_COLUMNS, CATEGORY_FIELDS, LOAN_FIELDS, LOAN_ID, ORIGINATOR, RECEIVED_AT
+from lendscope.columns import APPLICATION_TS, BOOK_COLUMNS, CATEGORY_FIELDS, HIGH_PROBABILITY_FROM, LOAN_FIELDS, LOAN_ID, ORIGINATOR, RECEIVED_AT
 from lendscope.operators import (
     binning,
     calibration,
     cleaning,
     drift,
     evaluation,
+    exposure,
     history,
     layout,
     originators,
     profiling,
+    reasons,
     record_history,
     repeats,
     review,
@@ -675,17 +677,39 @@ def scorecard_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return binning.scorecard_bins(plan.modeling.frame, plan.scratch.keep)
 
 
-def calibrated_default_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every scored loan's probability at the level of actual default rates, by the calibration stored with the model."""
+def _calibrated_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scored loans with their calibrated probability, by the calibration stored with the model."""
     from lendscope.plans.run import load_calibration
 
     run = book_plan(spark, tables_dir).stage("model")
-    split = ModelPlan(run.read("segment", "segmented_loans")).split.select(LOAN_ID, "split")
-    scored = run.read("model", "scored_loans").where(F.col(calibration.PREDICTED).isNotNull())
-    calibrated = calibration.calibrate(load_calibration(run), scored.select(LOAN_ID, "default_flag", calibration.PREDICTED))
+    return calibration.calibrate(load_calibration(run), run.read("model", "scored_loans").where(F.col(calibration.PREDICTED).isNotNull()))
+
+
+def calibrated_default_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scored loan's probability at the level of actual default rates."""
+    calibrated = _calibrated_loans(spark, tables_dir)
+    split = ModelPlan(book_plan(spark, tables_dir).stage("model").read("segment", "segmented_loans")).split.select(LOAN_ID, "split")
     return calibrated.join(split, LOAN_ID, "left").select(LOAN_ID, "split", "default_flag", calibration.PREDICTED, calibration.CALIBRATED)
 
 
+def expected_default_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balances per risk level, and how much of what is still performing is expected to default."""
+    return exposure.expected_default_exposure(_calibrated_loans(spark, tables_dir), book_plan(spark, tables_dir).outcomes)
+
+
+def stress_test_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk levels and predicted defaults if borrowers earned less or paid higher interest."""
+    plan = book_plan(spark, tables_dir)
+    return exposure.stress_test(plan.cleaned, plan.modeling.model)
+
+
+def high_probability_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each feature adds to the predicted risk of every loan on the review list."""
+    plan = book_plan(spark, tables_dir)
+    likely = plan.scored.where(F.col(calibration.PREDICTED) >= HIGH_PROBABILITY_FROM)
+    return reasons.feature_contributions(plan.modeling.model, plan.modeling.train, likely)
+
+
 def clustered_scored_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the scored loans so that filters on probability, amount and application time read few files."""
     from lendscope.plans.outputs import new_output_dir

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.columns import BOOK_COLUMNS, FIELD_TYPES
-from lendscope.operators import binning, layout, record_history
+from lendscope.operators import binning, exposure, layout, record_history
 from lendscope.operators.calibration import calibrate, fit_calibration
 from lendscope.plans import queries
 from lendscope.plans.reuse import checkpointed
@@ -141,3 +141,38 @@ def test_filters_on_two_columns_skip_files(spark, scratch_dir):
     files = stored.groupBy(F.input_file_name()).agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("p", "amount") for f in (F.min, F.max)])
     read = files.where("max_p >= 0.9 AND max_amount >= 900").count()
     assert files.count() == 64 and read <= 64 / 4
+
+
+def test_shocks_keep_the_totals_and_the_base_is_the_scored_book(spark, medium_dir):
+    found = queries.stress_test_portfolio(spark, medium_dir).toPandas()
+    totals = found.groupby("scenario")[["total_loans", "total_loan_amount"]].sum()
+    assert len(totals) == 4 and len(totals.drop_duplicates()) == 1
+    base = found[found["scenario"] == "base"].set_index("credit_risk_level")
+    scored = queries.score_portfolio(spark, medium_dir).toPandas().groupby("credit_risk_level")
+    assert scored.size().to_dict() == base["total_loans"].to_dict()
+    means = scored["predicted_default_probability"].mean()
+    assert np.allclose(means, base.loc[means.index, "average_predicted_default_probability"])
+    low = found[found["credit_risk_level"] == "Low"].set_index("scenario")["total_loans"]
+    assert low["combined"] <= min(low["income_down"], low["rates_up"]) and low["rates_up"] <= low["base"]
+
+
+def test_contributions_add_up_to_the_log_odds(spark, medium_dir):
+    found = queries.high_probability_reasons(spark, medium_dir).toPandas()
+    per_loan = found.groupby("loan_id")
+    assert (per_loan["reason_rank"].agg(lambda r: sorted(r) == list(range(1, 14)))).all()
+    p = per_loan["predicted_default_probability"].first()
+    rest = np.log(p / (1 - p)) - per_loan["contribution"].sum()
+    assert len(p) == queries.high_probability_loans(spark, medium_dir).count() and np.ptp(rest) < 1e-6
+
+
+def test_exposure_takes_the_last_balance_and_status(spark):
+    """Made-up loans: one without messages, one that defaulted last, one cured whose last balance is missing."""
+    at = [datetime(2024, 1, day) for day in (1, 2, 3)]
+    loans = [(1, "Low", None, 100, 0.1), (2, "Low", 0, 100, 0.2), (3, "Low", 1, 100, 0.5), (4, "High", 1, None, 0.5)]
+    calibrated = spark.createDataFrame(
+        loans, "loan_id bigint, credit_risk_level string, loan_status bigint, loan_amnt bigint, calibrated_default_probability double"
+    )
+    messages = [(2, at[0], 0, 90.0), (2, at[1], 1, 80.0), (3, at[1], 0, 60.0), (3, at[2], 0, float("nan")), (3, at[0], 1, 70.0), (9, at[0], 1, 5.0)]
+    outcomes = spark.createDataFrame([*messages, messages[0]], "loan_id bigint, observed_at timestamp, loan_status bigint, outstanding_balance double")
+    rows = {r[0]: tuple(r)[1:] for r in exposure.expected_default_exposure(calibrated, outcomes).collect()}
+    assert rows == {"Low": (2, 160.0, 1, 80.0, pytest.approx(40.0)), "High": (0, 0.0, 1, 0.0, 0.0)}

@@ -567,7 +567,8 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overview_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The overview dashboard's five chart series as one long table."""
     plan = book_plan(spark, tables_dir)
-    scored = plan.scored
+    # Three of the series read the scores, which are computed once.
+    scored = plan.written("scored_loans", lambda: plan.scored)
     return summaries.overview_series(
         summaries.loan_grade_model_summary(scored),
         summaries.risk_level_model_summary(scored),

@@ -101,3 +101,20 @@ def test_scores_follow_their_probability(spark, small_dir):
 
 def test_one_class_alone_has_half_weight(spark):
     assert model_ops.class_weights(spark.createDataFrame([(1,)] * 5, "default_flag bigint"))[0] == {1: 0.5}
+
+
+def test_feature_vectors_hold_scaled_numbers_and_one_slot_per_category(spark, small_dir):
+    from lendscope.plans import queries
+
+    scaling = queries.standardize_numeric_features(spark, small_dir).orderBy("position").collect()
+    slots = {(r["column"], r["value"]): r["slot"] for r in queries.one_hot_categories(spark, small_dir).collect()}
+    loans = {r["loan_id"]: r for r in queries.model_frame(spark, small_dir).collect()}
+    found = queries.feature_vectors(spark, small_dir).collect()
+    assert len(found) == len(loans)
+    for row in found:
+        loan = loans[row["loan_id"]]
+        expected = [(loan[s["feature"]] - s["mean"]) / s["scale"] for s in scaling] + [0.0] * len(slots)
+        for column in model_ops.CATEGORICAL_FEATURES:
+            if (column, loan[column]) in slots:
+                expected[slots[column, loan[column]] - 1] = 1.0
+        assert np.allclose(row["features"], expected)

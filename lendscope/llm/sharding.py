@@ -37,8 +37,10 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + overhead
     digits = lambda column: F.lpad(F.hex(F.xxhash64(column)), 16, "0")
-    keyed = docs.withColumns({"size": size, "_key": F.concat(digits(F.coalesce(F.col(text_col), F.lit(""))), digits(F.col(id_col)))})
-    keys = checkpointed(keyed.select("size", F.col("_key").alias("key")))
+    key = F.concat(digits(F.coalesce(F.col(text_col), F.lit(""))), digits(F.col(id_col)))
+    # The caller's columns travel as one, so that none can clash with those added here.
+    keyed = docs.select(F.struct("*").alias("row"), size.alias("size"), key.alias("key"))
+    keys = checkpointed(keyed.select("size", "key"))
     total = keys.agg(F.sum("size")).first()[0] or 0
     large = max(1, total // (16 * shards))
     per_shard = min(MAX_RANGES, 1 + total // shards // RANGE_BYTES)
@@ -74,12 +76,12 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
         above = np.searchsorted(heavy_cuts, wanted, "right"), np.searchsorted(light_cuts, wanted, "right")
         return pd.Series(np.where(heavy.to_numpy(), *above).astype(np.int32))
 
-    placed = keyed.withColumn("_heavy", F.col("size") > large).withColumn("_range", range_of("_key", "_heavy"))
-    inside = F.row_number().over(Window.partitionBy("_heavy", "_range").orderBy("_key")) - 1
-    table = docs.sparkSession.createDataFrame(places, "_heavy boolean, _range int, _shard int, _first long")
-    ranked = placed.withColumn("_inside", inside).join(F.broadcast(table), ["_heavy", "_range"])
-    kept = [F.col(c) for c in docs.columns if c not in ("size", "shard", "slot")]
-    return ranked.select(*kept, "size", F.col("_shard").alias("shard"), (F.col("_first") + F.col("_inside")).alias("slot"))
+    placed = keyed.withColumn("heavy", F.col("size") > large).withColumn("range", range_of("key", "heavy"))
+    inside = F.row_number().over(Window.partitionBy("heavy", "range").orderBy("key")) - 1
+    table = docs.sparkSession.createDataFrame(places, "heavy boolean, range int, shard int, first long")
+    ranked = placed.withColumn("inside", inside).join(F.broadcast(table), ["heavy", "range"])
+    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("size", "shard", "slot")]
+    return ranked.select(*kept, "size", "shard", (F.col("first") + F.col("inside")).alias("slot"))
 
 
 def find_cuts(keys: DataFrame, targets: list[int], shard_size: float) -> list[tuple[str, int, int]]:

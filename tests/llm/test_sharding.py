@@ -32,3 +32,12 @@ def test_empty_and_tiny_tables(spark):
     assert shard_documents(spark.createDataFrame([], DOCS), 4).count() == 0
     found = shard_documents(spark.createDataFrame([(1, "a", "z")], DOCS), 4).collect()
     assert [(r["doc_id"], r["slot"]) for r in found] == [(1, 0)]
+
+
+def test_callers_columns_come_back_as_they_were(spark):
+    names = ["key", "_key", "heavy", "range", "first", "inside", "row"]
+    rows = [(i, "a" * i, *range(i, i + len(names))) for i in range(30)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    found = shard_documents(docs, 3)
+    assert found.columns == [*docs.columns, "size", "shard", "slot"]
+    assert sorted(tuple(r)[:-3] for r in found.collect()) == rows

@@ -66,6 +66,7 @@ class Page:
 def parse_page(source: str) -> Page:
     """Read a page as browsers do, as far as its text needs it; missing and stray end tags do no harm."""
     page, stack, held, end, linked, ends = Page(), [(0, "html")], [], 0, False, None
+    opened = Counter()
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -99,19 +100,22 @@ def parse_page(source: str) -> Page:
             close_block()
             linked = False
             if closing:
-                at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == name), len(stack))
-                del stack[at:]
+                inner = None
+                while opened[name] and inner != name:
+                    _, inner = stack.pop()
+                    opened[inner] -= 1
                 continue
             if name in ("html", "body") and len(stack) == 1:
                 continue
             while stack[-1][1] == "p" or stack[-1][1] in CLOSES.get(name, ()):
-                stack.pop()
+                opened[stack.pop()[1]] -= 1
             page.parents.append(stack[-1][0])
             page.tags.append(name)
             page.names.append(" ".join(x for m in _NAMES.findall(tag[3]) for x in m))
             page.links.append(0)
             page.inputs.append(0)
             stack.append((len(page.tags) - 1, name))
+            opened[name] += 1
     held.append(source[end:])
     close_block()
     return page

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from lendscope.plans.reuse import checkpointed
 
-#: A shard is cut into ranges of about this size, at most MAX_RANGES, that tasks sort on their own.
+#: A shard is cut into ranges of about this size that tasks sort on their own.
 RANGE_BYTES = 512 << 20
-MAX_RANGES = 64
 #: Allowed distance of a cut from its place, as a share of a shard, between texts and inside equal ones.
 TOLERANCE = 0.001
 GROUP_TOLERANCE = 0.02
@@ -43,7 +42,7 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     keys = checkpointed(keyed.select("size", "key"))
     total = keys.agg(F.sum("size")).first()[0] or 0
     large = max(1, total // (16 * shards))
-    per_shard = min(MAX_RANGES, 1 + total // shards // RANGE_BYTES)
+    per_shard = 1 + total // shards // RANGE_BYTES
 
     cuts, places = [], []
     dealt = [0] * (shards + 1)
@@ -111,7 +110,7 @@ def find_cuts(keys: DataFrame, targets: list[int], shard_size: float) -> list[tu
                 continue
             near = at if targets[i] - sizes[at] <= sizes[at + 1] - targets[i] else at + 1
             deep = length + step
-            allowed = shard_size * (GROUP_TOLERANCE if deep >= _TEXT_DIGITS else TOLERANCE)
+            allowed = shard_size * GROUP_TOLERANCE if deep >= _TEXT_DIGITS else min(shard_size * TOLERANCE, RANGE_BYTES / 2)
             if abs(sizes[near] - targets[i]) <= allowed or inner[at][2] == 1 or deep >= _DIGITS:
                 edge = inner[near][0] if near < len(inner) else inner[-1][0] + "G"
                 found[i] = (edge, sizes[near], counts[near])

@@ -41,6 +41,12 @@ def test_a_missing_end_tag_hides_no_text_after_its_block(name):
     assert [text for _, text in parse_page(f"<p>a<{name}><p>b</p>" * 20_000).blocks] == ["a", "b"] * 20_000
 
 
+def test_stray_end_tags_close_nothing():
+    page = "<div>" * 20_000 + "a</section>" * 40_000 + "</div>b"
+    blocks = parse_page(page).blocks
+    assert blocks[:40_000] == [(20_000, "a")] * 40_000 and blocks[40_000:] == [(19_999, "b")]
+
+
 def test_odd_pages(spark, model):
     rows = [(None, "u", 1), ("", "u", 2), ("<html><script>x", "u", 3), ("<div" * 3_000, "u", 4), ("<div>" * 3_000 + "deep", "u", 5)]
     found = extract_main_text(spark.createDataFrame(rows, "html string, text string, n int"), model).collect()

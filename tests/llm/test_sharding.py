@@ -11,9 +11,9 @@ from lendscope.llm.sharding import shard_documents
 DOCS = "doc_id long, text string, shard string"
 
 
-@pytest.mark.parametrize("ranges", [1, 3])
-def test_sizes_are_near_equal_and_slots_gapless(spark, monkeypatch, ranges):
-    monkeypatch.setattr("lendscope.llm.sharding.RANGE_BYTES", 1 << 40 if ranges == 1 else 20_000)
+@pytest.mark.parametrize("range_bytes", [1 << 40, 20_000, 500])
+def test_sizes_are_near_equal_and_slots_gapless(spark, monkeypatch, range_bytes):
+    monkeypatch.setattr("lendscope.llm.sharding.RANGE_BYTES", range_bytes)
     draw = random.Random(6)
     rows = [(i, "é" * int(draw.paretovariate(1.1) * 50) if draw.random() < 0.9 else "same text", "x") for i in range(2_000)]
     rows = [(i, t[:12_000], s) for i, t, s in rows] + [(None, None, None), (None, None, None), (5, "", "y")]

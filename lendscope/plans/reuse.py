@@ -29,6 +29,24 @@ def shared_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
 
 
+#: With this setting Spark deletes a query's shuffle files when the query ends, not at some later garbage collection.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query inside the block once its result is written."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 class ScratchTables:
     """Intermediate tables of one job or run, removed together once nothing reads them."""
 
@@ -44,13 +62,15 @@ class ScratchTables:
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once and return a frame reading it back."""
         path = self._new_path()
-        df.write.parquet(path)
+        with shuffle_files_removed(self.spark):
+            df.write.parquet(path)
         return self.spark.read.parquet(path)
 
     def keep_bucketed(self, df: DataFrame, buckets: int, column: str) -> DataFrame:
         """As ``keep``, in buckets by ``column``: joins and aggregates on it then leave these rows where they are."""
         name = f"lendscope_{uuid.uuid4().hex}"
-        df.write.format("parquet").bucketBy(buckets, column).option("path", self._new_path()).saveAsTable(name)
+        with shuffle_files_removed(self.spark):
+            df.write.format("parquet").bucketBy(buckets, column).option("path", self._new_path()).saveAsTable(name)
         self._names.append(name)
         return self.spark.table(name)
 

@@ -2,26 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.columns import APPLICATION_TS, LOAN_FIELDS, LOAN_ID
 
 DAY = 86_400_000_000
+FIELD_GROUPS = 6
 
 
-def suspected_repeats(loans: DataFrame, within_days: int = 30, fields: tuple = LOAN_FIELDS) -> DataFrame:
+def with_lookalikes(
+    loans: DataFrame, within_days: int, fields: tuple = LOAN_FIELDS, keep: Callable[[DataFrame], DataFrame] = lambda ids: ids
+) -> DataFrame:
+    """The loans that may repeat another: all that do, and a few more.
+
+    Loans that differ in one field agree in all groups of fields but one. So for each group, the loans are sorted by a
+    hash of all other fields and by time, and those with a neighbour near in time stay. Only hashes, times and
+    ids are shuffled, for one group after another when ``keep`` writes the ids found.
+    """
+    ids = []
+    for group in range(FIELD_GROUPS):
+        others = [c for c in fields if c not in fields[group::FIELD_GROUPS]]
+        keyed = loans.select(LOAN_ID, F.unix_micros(APPLICATION_TS).alias("at"), F.xxhash64(*others).alias("others"))
+        in_time, at = Window.partitionBy("others").orderBy("at"), F.col("at")
+        gap = F.least(at - F.lag("at").over(in_time), F.lead("at").over(in_time) - at)
+        ids.append(keep(keyed.withColumn("gap", gap).where(F.col("gap") <= within_days * DAY).select(LOAN_ID)))
+    near = reduce(DataFrame.unionByName, ids).alias("near")
+    return loans.alias("loans").join(near, F.col(f"loans.{LOAN_ID}").eqNullSafe(F.col(f"near.{LOAN_ID}")), "left_semi")
+
+
+def suspected_repeats(
+    loans: DataFrame, within_days: int = 30, fields: tuple = LOAN_FIELDS, keep: Callable[[DataFrame], DataFrame] = lambda ids: ids
+) -> DataFrame:
     """Pairs of loans applied for within ``within_days`` of each other that differ in at most one field.
 
     Two such loans agree in all fields but one, so for each field the loans are matched by a digest of the others,
     and only within neighbouring periods of ``within_days``. Every match is a result or lies up to one
-    period too far apart. ``differing_field`` is null for loans alike in all fields.
+    period too far apart. ``differing_field`` is null for loans alike in all fields. ``keep`` writes an intermediate
+    table and reads it back.
     """
     # Null is a value of its own here, and JSON leaves null fields out.
     digests = [F.md5(F.to_json(F.struct(*[c for c in fields if c != left_out]))) for left_out in fields]
-    keyed = loans.select(
+    keyed = with_lookalikes(loans, within_days, fields, keep).select(
         LOAN_ID,
         F.unix_micros(APPLICATION_TS).alias("at"),
         F.md5(F.to_json(F.struct(*fields))).alias("whole"),

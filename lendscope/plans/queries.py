@@ -659,7 +659,8 @@ def originator_rate_at_application(spark: SparkSession, tables_dir: str) -> Data
 
 def suspected_repeat_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of loans that differ in one field at most and were applied for within 30 days."""
-    return repeats.suspected_repeats(cleaning.fill_unknown_categories(book_plan(spark, tables_dir).cleaning.normalized))
+    plan = book_plan(spark, tables_dir)
+    return repeats.suspected_repeats(cleaning.fill_unknown_categories(plan.cleaning.normalized), keep=plan.scratch.keep)
 
 
 def default_trait_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:

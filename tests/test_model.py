@@ -118,3 +118,15 @@ def test_feature_vectors_hold_scaled_numbers_and_one_slot_per_category(spark, sm
             if (column, loan[column]) in slots:
                 expected[slots[column, loan[column]] - 1] = 1.0
         assert np.allclose(row["features"], expected)
+
+
+def test_steps_of_the_fit_do_not_carry_the_texts_of_categories(spark, small_dir, monkeypatch):
+    plan, note = book_plan(spark, small_dir), "MEDICAL, AND A NOTE MADE UP FOR THIS TEST"
+    intent = F.when(F.col("loan_id") % 50 == 0, F.lit(note)).otherwise(F.col("loan_intent"))
+    train = plan.scratch.keep(plan.modeling.train.withColumn("loan_intent", intent))
+    read, fit = [], model_ops.LogisticRegression.fit
+    monkeypatch.setattr(model_ops.LogisticRegression, "fit", lambda self, df: (read.append(df), fit(self, df))[1])
+    fitted = model_ops.fit_default_model(train, keep=plan.scratch.keep)
+    assert f"loan_intent_{note}" in model_ops.feature_names(fitted)
+    assert note not in read[0].schema.json()
+    assert set(read[0].inputFiles()).isdisjoint(train.inputFiles())

@@ -130,3 +130,21 @@ def test_steps_of_the_fit_do_not_carry_the_texts_of_categories(spark, small_dir,
     assert f"loan_intent_{note}" in model_ops.feature_names(fitted)
     assert note not in read[0].schema.json()
     assert set(read[0].inputFiles()).isdisjoint(train.inputFiles())
+
+
+@pytest.fixture
+def without_classifier(spark, small_dir, monkeypatch):
+    """A model plan of the small book that can't fit its classifier."""
+    from lendscope.plans.modeling import ModelPlan
+
+    def fit(self, df):
+        raise AssertionError("the classifier was fitted")
+
+    monkeypatch.setattr(model_ops.LogisticRegression, "fit", fit)
+    plan = book_plan(spark, small_dir)
+    return ModelPlan(plan.segmented, reuse=plan.scratch.keep)
+
+
+def test_feature_vectors_need_no_classifier(without_classifier):
+    slots = sum(len(values) for values in without_classifier.features.stages[1].labelsArray)
+    assert {len(r["features"]) for r in without_classifier.feature_vectors().collect()} == {8 + slots}

@@ -148,3 +148,8 @@ def without_classifier(spark, small_dir, monkeypatch):
 def test_feature_vectors_need_no_classifier(without_classifier):
     slots = sum(len(values) for values in without_classifier.features.stages[1].labelsArray)
     assert {len(r["features"]) for r in without_classifier.feature_vectors().collect()} == {8 + slots}
+
+
+def test_one_hot_categories_need_no_classifier(without_classifier):
+    slots = sorted(r["slot"] for r in without_classifier.one_hot_table().collect())
+    assert slots == list(range(9, 9 + len(slots)))

@@ -153,3 +153,8 @@ def test_feature_vectors_need_no_classifier(without_classifier):
 def test_one_hot_categories_need_no_classifier(without_classifier):
     slots = sorted(r["slot"] for r in without_classifier.one_hot_table().collect())
     assert slots == list(range(9, 9 + len(slots)))
+
+
+def test_measures_of_the_model_read_stored_predictions(spark, small_dir):
+    modeling = book_plan(spark, small_dir).modeling
+    assert set(modeling.scored_test.inputFiles()).isdisjoint(modeling.split.inputFiles())

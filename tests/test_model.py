@@ -158,3 +158,17 @@ def test_one_hot_categories_need_no_classifier(without_classifier):
 def test_measures_of_the_model_read_stored_predictions(spark, small_dir):
     modeling = book_plan(spark, small_dir).modeling
     assert set(modeling.scored_test.inputFiles()).isdisjoint(modeling.split.inputFiles())
+
+
+def test_model_rows_are_picked_without_working_out_the_scorecard(spark, small_dir):
+    frame = model_ops.model_frame(book_plan(spark, small_dir).segmented)
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("CASE WHEN" in line for line in filters)
+
+
+def test_model_rows_have_every_feature(spark):
+    rows = [(1, 30, 1.0, "A", 0), (2, None, 1.0, "A", 0), (3, 30, None, "A", 0), (4, 30, float("nan"), "A", 0), (5, 30, 1.0, None, 0)]
+    loans = spark.createDataFrame([*rows, (6, 30, 1.0, "A", None)], "loan_id long, a long, b double, c string, y long")
+    frame = model_ops.model_frame(loans, numeric=("a", "b"), categorical=("c",), target="y")
+    assert [tuple(r) for r in frame.collect()] == [(1, 30.0, 1.0, "A", 0)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -172,3 +174,10 @@ def test_model_rows_have_every_feature(spark):
     loans = spark.createDataFrame([*rows, (6, 30, 1.0, "A", None)], "loan_id long, a long, b double, c string, y long")
     frame = model_ops.model_frame(loans, numeric=("a", "b"), categorical=("c",), target="y")
     assert [tuple(r) for r in frame.collect()] == [(1, 30.0, 1.0, "A", 0)]
+
+
+def test_steps_of_scoring_are_short_enough_for_the_jvm_to_compile(spark, small_dir):
+    scored = model_ops.score_loans(book_plan(spark, small_dir).modeling.model, book_plan(spark, small_dir).segmented)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", scored._jdf.queryExecution().explainString(mode))
+    assert sizes and max(map(int, sizes)) < 8000

@@ -181,3 +181,14 @@ def test_steps_of_scoring_are_short_enough_for_the_jvm_to_compile(spark, small_d
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", scored._jdf.queryExecution().explainString(mode))
     assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_scoring_sends_no_long_categories_with_its_tasks(spark, small_dir):
+    plan, note = book_plan(spark, small_dir), "MEDICAL, " + "AND A NOTE MADE UP FOR THIS TEST " * 9
+    train = plan.scratch.keep(plan.modeling.train.withColumn("loan_intent", F.when(F.col("loan_id") % 50 == 0, F.lit(note)).otherwise(F.col("loan_intent"))))
+    fitted = model_ops.fit_default_model(train, keep=plan.scratch.keep)
+    indexed = model_ops.index_categories(fitted.stages[1], train)
+    assert note not in indexed.schema.json()
+    scored = model_ops.probability_of_default(fitted, train).select("loan_id", F.col("predicted_default_probability").alias("p"))
+    expected = fitted.transform(train).select("loan_id", vector_to_array("probability")[1].alias("q"))
+    assert scored.join(expected, "loan_id").where(F.abs(F.col("p") - F.col("q")) < 1e-12).count() == train.count()

@@ -113,3 +113,17 @@ def test_approximate_auc_of_packed_scores(spark, center):
     scored = _scored(spark, pairs)
     estimate = evaluation.approx_roc_auc(scored).first()[0]
     assert estimate == pytest.approx(evaluation.exact_roc_auc(scored), abs=0.005)
+
+
+def test_counting_for_the_split_sends_few_rows_for_many_loans(spark):
+    from lendscope.operators import split
+
+    loans = spark.range(20_000).select(F.col("id").alias("loan_id"), (F.col("id") % 5 == 0).cast("bigint").alias("default_flag"))
+    found = split.stratified_split(loans)
+    keyed = found.withColumn("key", split.split_key())
+    edges = keyed.groupBy("default_flag").agg(
+        F.max(F.when(F.col("split") == "test", F.col("key"))).alias("last_test"), F.min(F.when(F.col("split") == "train", F.col("key"))).alias("first_train")
+    )
+    assert found.where("split = 'test'").count() == 5_000
+    assert all(r["last_test"] < r["first_train"] for r in edges.collect())
+    assert 16**split.BUCKET_HEX_DIGITS < 10_000
